@@ -1,0 +1,22 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table that is shipped whole to every task.  The badge
+# catalogue holds tens of entries; a catalogue past this size is joined by a
+# regular shuffle join instead.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
+
+    The count is one cheap job over the dimension table; a larger table is
+    returned unhinted so that Catalyst and adaptive execution pick a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
