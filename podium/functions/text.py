@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number is an optional minus sign followed by ASCII digits.
-NUMBER_PATTERN = r"^-?[0-9]+$"
+NUMBER_PATTERN = r"\A-?[0-9]+\z"
 # White space as Java regular expressions define it.
 BLANK_PATTERN = r"^\s*$"
 
