@@ -132,3 +132,22 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
         *[F.col("v")[i].try_cast("bigint").alias(c) for i, c in enumerate(PROFILE_COLUMNS)]
     )
     return typed.filter(F.greatest(*[F.col(c).isNull() for c in PROFILE_COLUMNS]) == F.lit(False))
+
+
+def _read_lines(spark, path: str) -> DataFrame:
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def read_badge_counts(spark, path: str) -> DataFrame:
+    """Load saved badge-count text (any spelling) from a file or folder."""
+    return parse_badge_counts(_read_lines(spark, path))
+
+
+def read_post_counts(spark, path: str) -> DataFrame:
+    """Load saved post-count text from a file or folder."""
+    return parse_post_counts(_read_lines(spark, path))
+
+
+def read_profiles(spark, path: str) -> DataFrame:
+    """Load saved profile text from a file or folder."""
+    return parse_profiles(_read_lines(spark, path))
