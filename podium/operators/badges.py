@@ -8,9 +8,14 @@ type an answer badge.
 
 Plan shape: the catalogue is resolved once and broadcast (behind a size check)
 into a map-side hash join, awards are filtered before anything is shuffled,
-copies of an award are removed by a shuffle on ``award_id`` (uniform, so a user
-holding a third of all awards does not make one task hot), and the per-user
-counters are a partial-plus-final hash aggregate.
+copies of an award are removed by a shuffle keyed by the award (uniform, so a
+user holding a third of all awards does not make one task hot), and the
+per-user counters are a partial-plus-final hash aggregate.
+
+Exported award rows that share an ``award_id`` are exact copies, so copies are
+removed with ``distinct()`` over the columns in use: with every column in the
+grouping key the de-duplication stays a hash aggregate, where keeping one row
+per id with string payloads would need a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -62,9 +67,13 @@ def classify_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
 def classify_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per distinct scoring award: ``award_id, user_id, name, category, tier``."""
     scored = classify_records(awards, catalog)
-    return scored.dropDuplicates(["award_id"]).select(
-        "award_id", "user_id", "name", "category", "tier"
-    )
+    return scored.select("award_id", "user_id", "name", "category", "tier").distinct()
+
+
+def distinct_scoring(awards: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct scoring awards with only what the counters need."""
+    scored = classify_records(awards, catalog)
+    return scored.select("award_id", "user_id", "category", "tier").distinct()
 
 
 def _indicator(category: str, tier: int) -> F.Column:
@@ -73,7 +82,7 @@ def _indicator(category: str, tier: int) -> F.Column:
 
 def award_indicators(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct scoring award with six 0/1 columns, one per category and tier."""
-    scored = classify_awards(awards, catalog)
+    scored = distinct_scoring(awards, catalog)
     return scored.select(
         "award_id",
         "user_id",
@@ -108,12 +117,12 @@ def badge_tier_counts(
     awards: DataFrame, catalog: DataFrame, swap_categories: bool = False
 ) -> DataFrame:
     """Six counters per user with at least one distinct scoring award."""
-    return tier_counters(classify_awards(awards, catalog), swap_categories)
+    return tier_counters(distinct_scoring(awards, catalog), swap_categories)
 
 
 def user_badge_counts(awards: DataFrame) -> DataFrame:
     """Distinct awards per ``(user_id, name)``, listed in the catalogue or not."""
-    distinct = awards.dropDuplicates(["award_id"])
+    distinct = awards.select("award_id", "user_id", "name").distinct()
     return distinct.groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("award_count"))
 
 
@@ -122,7 +131,7 @@ def unscored_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     entries = broadcast_if_small(resolve_catalog(catalog).select("name", "scoring"))
     looked_up = awards.join(entries, on="name", how="left")
     unscored = looked_up.filter(F.col("scoring").isNull() | ~F.col("scoring"))
-    distinct = unscored.dropDuplicates(["award_id"])
+    distinct = unscored.select("award_id", "name", "scoring").distinct()
     return distinct.groupBy("name").agg(
         F.count(F.lit(1)).alias("award_count"),
         F.max(F.col("scoring").isNotNull()).alias("listed"),

@@ -41,24 +41,53 @@ class Seeds:
     score_2: int
 
 
-def pick_seeds(features: DataFrame, draws: tuple[int, int] = SEED_DRAWS) -> Seeds:
-    """Draw seed 1 by ``md5('<draws[0]>:id')``, then seed 2 by ``md5('<draws[1]>:id')``
-    among the users whose score differs from seed 1's.
+def seed_candidates(features: DataFrame, draws: tuple[int, int] = SEED_DRAWS) -> DataFrame:
+    """Per distinct score, the first user of each draw: ``score, first_1, first_2``.
 
-    Raises ``NoDistinctSeeds`` if there are no candidates or all share one score.
+    ``first_k`` is the smallest ``(md5('<draws[k]>:id'), id)`` among the users
+    with that score.  The seeds are read off this table, which is a partial
+    aggregate of the features and no larger than the number of distinct scores.
     """
-    candidates = features.select("user_id", "score")
-    first = sample_rows(candidates, n=1, seed=draws[0]).collect()
-    if not first:
+    def first(draw: int) -> F.Column:
+        return F.min(F.struct(sample_key(draw, "user_id").alias("key"), F.col("user_id")))
+
+    return features.groupBy("score").agg(
+        first(draws[0]).alias("first_1"), first(draws[1]).alias("first_2")
+    )
+
+
+def seeds_from_candidates(candidates: DataFrame) -> Seeds:
+    """Seed 1 is the first of draw 1 overall; seed 2 the first of draw 2 among
+    the users whose score differs from seed 1's."""
+
+    def first_of(df: DataFrame, column: str):
+        best = df.select(
+            F.min(F.struct(f"{column}.key", f"{column}.user_id", "score")).alias("m")
+        ).first()["m"]
+        return best
+
+    one = first_of(candidates, "first_1")
+    if one is None:
         raise NoDistinctSeeds("no profiled users to draw the two-means seeds from")
-    user_1, score_1 = first[0]["user_id"], first[0]["score"]
-    others = candidates.filter(F.col("score") != F.lit(score_1))
-    second = sample_rows(others, n=1, seed=draws[1]).collect()
-    if not second:
+    two = first_of(candidates.filter(F.col("score") != F.lit(one["score"])), "first_2")
+    if two is None:
         raise NoDistinctSeeds(
-            f"every profiled user has score {score_1}; two distinct seeds cannot be drawn"
+            f"every profiled user has score {one['score']}; two distinct seeds cannot be drawn"
         )
-    return Seeds(user_1, score_1, second[0]["user_id"], second[0]["score"])
+    return Seeds(one["user_id"], one["score"], two["user_id"], two["score"])
+
+
+def pick_seeds(features: DataFrame, draws: tuple[int, int] = SEED_DRAWS) -> Seeds:
+    """Draw seed 1 by ``md5('<draws[0]>:id')``, then seed 2 by ``md5('<draws[1]>:id')``
+    among the users whose score differs from seed 1's (ties by id).
+
+    Raises ``NoDistinctSeeds`` if there are no candidates or all share one score.
+    """
+    candidates = seed_candidates(features, draws).persist()
+    try:
+        return seeds_from_candidates(candidates)
+    finally:
+        candidates.unpersist()
 
 
 def seeds_frame(spark, seeds: Seeds) -> DataFrame:

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from podium.functions import truncated_div
 from podium.operators.features import FEATURE_COLUMNS
-from podium.operators.sampling import Seeds, pick_seeds
-from podium.session import materialize
+from podium.operators.sampling import SEED_DRAWS, Seeds, seeds_from_candidates
+from podium.functions import sample_key
 
 DEFAULT_ROUNDS = 1000
 
@@ -113,11 +113,18 @@ class RoundStats:
     moved: int
 
 
-def reduce_by_score(features: DataFrame) -> DataFrame:
-    """One row per distinct score: member count and the four feature sums."""
+def reduce_by_score(features: DataFrame, draws: tuple[int, int] = SEED_DRAWS) -> DataFrame:
+    """One row per distinct score: member count, the four feature sums, and the
+    first user of each seed draw (so the seeds need no second pass)."""
+
+    def first(draw: int) -> Column:
+        return F.min(F.struct(sample_key(draw, "user_id").alias("key"), F.col("user_id")))
+
     return features.groupBy("score").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(c).alias(f"sum_{c}") for c in FEATURE_COLUMNS],
+        first(draws[0]).alias("first_1"),
+        first(draws[1]).alias("first_2"),
     )
 
 
@@ -152,7 +159,6 @@ class TwoMeansFit:
     """Outcome of the two-means after ``rounds`` rounds."""
 
     features: DataFrame
-    reduced: DataFrame
     seeds: Seeds | None
     rounds: int
     state: State
@@ -229,15 +235,21 @@ def fit_two_means(
     (raising ``StopAfterRound``) once that round is saved, for runs split over
     several sessions.
     """
-    feats = materialize(features.select("user_id", *FEATURE_COLUMNS, "score"))
-    reduced = materialize(reduce_by_score(feats))
+    feats = features.select("user_id", *FEATURE_COLUMNS, "score")
+    reduced = reduce_by_score(feats).persist()
+    try:
+        return _fit(feats, reduced, seeds, max_iter, round_log, stop_after_round)
+    finally:
+        reduced.unpersist()
+
 
+def _fit(feats, reduced, seeds, max_iter, round_log, stop_after_round) -> TwoMeansFit:
     resumed = round_log.latest() if round_log is not None else None
     if resumed is not None:
         start, state, start_centres = resumed
     else:
         if seeds is None:
-            seeds = pick_seeds(feats)
+            seeds = seeds_from_candidates(reduced)
         start, state, start_centres = 0, initial_state(seeds), None
         if round_log is not None:
             round_log.save(0, state, None)
@@ -304,7 +316,6 @@ def fit_two_means(
         raise EmptyCluster("no round was run, so there are no centres to report")
     return TwoMeansFit(
         features=feats,
-        reduced=reduced,
         seeds=seeds,
         rounds=max_iter,
         state=states[state_idx],

@@ -159,9 +159,7 @@ def profile_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seeded_features(spark: SparkSession, folder: str):
-    from podium.session import materialize
-
-    feats = materialize(user_features(spark, folder))
+    feats = user_features(spark, folder)
     return feats, sampling.pick_seeds(feats)
 
 

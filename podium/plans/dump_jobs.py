@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators import badges, features, profiles, sampling, two_means
-from podium.session import materialize
 from podium.sources import dumps, keyed_text, sinks
 
 
@@ -58,8 +57,8 @@ def badge_count_alt_job(
 
 def user_badge_name_count_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Count badge records per user and name, listed or not; save as keyed text."""
-    counts = materialize(
-        _award_records(lines).groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("award_count"))
+    counts = _award_records(lines).groupBy("user_id", "name").agg(
+        F.count(F.lit(1)).alias("award_count")
     )
     sinks.write_text_lines(keyed_text.user_badge_count_lines(counts), output)
     return counts
@@ -83,16 +82,19 @@ def post_count_job(spark: SparkSession, lines: DataFrame, output: str) -> PostCo
     One aggregate groups by the nullable owner; its null group is the number of
     unowned posts and the rest is the saved stage.
     """
-    by_owner = materialize(
+    by_owner = (
         dumps.load_post_dump(lines).groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    counts = sinks.write_table(
-        by_owner.filter(F.col("owner_user_id").isNotNull()).select(
-            F.col("owner_user_id").alias("user_id"), F.col("n").alias("post_count")
-        ),
-        output,
-    )
-    unowned = by_owner.filter(F.col("owner_user_id").isNull()).collect()
+    ).persist()
+    try:
+        counts = sinks.write_table(
+            by_owner.filter(F.col("owner_user_id").isNotNull()).select(
+                F.col("owner_user_id").alias("user_id"), F.col("n").alias("post_count")
+            ),
+            output,
+        )
+        unowned = by_owner.filter(F.col("owner_user_id").isNull()).collect()
+    finally:
+        by_owner.unpersist()
     return PostCountRun(counts, unowned[0]["n"] if unowned else 0, sampling.sample_rows(counts))
 
 

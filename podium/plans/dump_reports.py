@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium import tables
 from podium.plans import dump_jobs
-from podium.session import materialize, new_run_dir
+from podium.session import new_run_dir
 from podium.sources import dumps
 
 
@@ -46,9 +46,10 @@ def quarantine_dump_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_dump_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed tables and the quarantine; return the counts per dump."""
-    parsed = materialize(dumps.parsed_for_ingest(read_lines(spark, folder)))
-    dumps.ingest(parsed, new_run_dir(spark, "ingest"))
-    return dumps.ingest_counts(parsed)
+    written = dumps.ingest(read_lines(spark, folder), new_run_dir(spark, "ingest"))
+    return dumps.counts_of_tables(
+        written["users"], written["posts"], written["awards"], written["quarantine"]
+    )
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:

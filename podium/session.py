@@ -36,16 +36,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-
-def materialize(df):
-    """Compute ``df`` once and save it under the checkpoint root.
-
-    The returned DataFrame reads the saved copy, so later jobs neither recompute
-    the lineage nor lose it when an executor goes away.  The input is cached
-    only while it is being saved, so the checkpoint write does not recompute it.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved

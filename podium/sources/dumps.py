@@ -173,18 +173,39 @@ def parsed_for_ingest(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
-def ingest(parsed: DataFrame, output: str) -> dict[str, DataFrame]:
+def ingest(lines: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the typed ``users``, ``posts`` and ``awards`` tables and the
-    ``quarantine`` table under ``output``; return them as read back."""
+    ``quarantine`` table under ``output``; return them as read back.
+
+    The lines are parsed once and kept cached while the four tables are
+    written; record text is kept only for rejects, so the cache stays narrow.
+    """
     root = output.rstrip("/")
-    spark = parsed.sparkSession
+    spark = lines.sparkSession
+    parsed = parsed_for_ingest(lines).persist()
     written = {}
-    for name, frame in (
-        ("users", users_from(parsed)),
-        ("posts", posts_from(parsed)),
-        ("awards", awards_from(parsed)),
-        ("quarantine", rejects_from(parsed)),
-    ):
-        frame.write.mode("errorifexists").parquet(f"{root}/{name}")
-        written[name] = spark.read.parquet(f"{root}/{name}")
+    try:
+        for name, frame in (
+            ("users", users_from(parsed)),
+            ("posts", posts_from(parsed)),
+            ("awards", awards_from(parsed)),
+            ("quarantine", rejects_from(parsed)),
+        ):
+            frame.write.mode("errorifexists").parquet(f"{root}/{name}")
+            written[name] = spark.read.parquet(f"{root}/{name}")
+    finally:
+        parsed.unpersist()
     return written
+
+
+def counts_of_tables(users: DataFrame, posts: DataFrame, awards: DataFrame,
+                     quarantine: DataFrame) -> DataFrame:
+    """Per dump counts of what written ingest tables hold."""
+    no_reason = F.lit(None).cast("string").alias("reason")
+    pieces = (
+        users.select(F.lit(USERS).alias("dump"), no_reason)
+        .unionByName(posts.select(F.lit(POSTS).alias("dump"), no_reason))
+        .unionByName(awards.select(F.lit(BADGES).alias("dump"), no_reason))
+        .unionByName(quarantine.select("dump", "reason"))
+    )
+    return ingest_counts(pieces)

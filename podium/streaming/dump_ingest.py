@@ -8,7 +8,6 @@ same expressions as the batch loaders and appended to the ``users``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.sources import dumps
@@ -56,11 +55,7 @@ def start_dump_ingest(
 def ingested_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per dump counts of what the ingest tables hold."""
     tables = ingest_tables(spark, output)
-    no_reason = F.lit(None).cast("string").alias("reason")
-    loaded = (
-        tables.read("users").select(F.lit(dumps.USERS).alias("dump"), no_reason)
-        .unionByName(tables.read("posts").select(F.lit(dumps.POSTS).alias("dump"), no_reason))
-        .unionByName(tables.read("awards").select(F.lit(dumps.BADGES).alias("dump"), no_reason))
-        .unionByName(tables.read("quarantine").select("dump", "reason"))
+    return dumps.counts_of_tables(
+        tables.read("users"), tables.read("posts"), tables.read("awards"),
+        tables.read("quarantine"),
     )
-    return dumps.ingest_counts(loaded)
