@@ -20,37 +20,21 @@ COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
 
 class CommitLog:
+    """Finished batches, one JSON record each; small enough to read whole."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/commits"
 
-    def entries(self) -> DataFrame | None:
+    def load(self) -> dict[int, str]:
+        """Batch id to the attempt committed for it (the first, should one repeat)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
+            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
         except AnalysisException:
-            return None
-
-    def attempt_of(self, batch_id: int) -> str | None:
-        log = self.entries()
-        if log is None:
-            return None
-        rows = log.filter(F.col("batch_id") == batch_id).orderBy("attempt").limit(1).collect()
-        return rows[0]["attempt"] if rows else None
-
-    def latest(self) -> tuple[int, str] | None:
-        log = self.entries()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("batch_id").desc(), "attempt").limit(1).collect()
-        return (rows[0]["batch_id"], rows[0]["attempt"]) if rows else None
-
-    def all_attempts(self) -> list[tuple[int, str]]:
-        log = self.entries()
-        if log is None:
-            return []
+            return {}
         firsts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return [(r["batch_id"], r["attempt"]) for r in firsts.collect()]
+        return {r["batch_id"]: r["attempt"] for r in firsts.collect()}
 
     def commit(self, batch_id: int, attempt: str) -> None:
         self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
@@ -77,17 +61,24 @@ class UpsertTable:
     def _version_path(self, batch_id: int, attempt: str) -> str:
         return f"{self.root}/versions/batch-{batch_id:012d}-{attempt}"
 
-    def read(self) -> DataFrame:
-        latest = self.log.latest()
-        if latest is None:
+    def _read(self, commits: dict[int, str]) -> DataFrame:
+        if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(*latest))
+        latest = max(commits)
+        return self.spark.read.schema(self.schema).parquet(
+            self._version_path(latest, commits[latest])
+        )
+
+    def read(self) -> DataFrame:
+        """The latest complete version."""
+        return self._read(self.log.load())
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.attempt_of(batch_id) is not None:
+        commits = self.log.load()
+        if batch_id in commits:
             return
         changed = batch.persist()
-        merged = self.read().join(changed.select(*self.key), on=self.key, how="left_anti")
+        merged = self._read(commits).join(changed.select(*self.key), on=self.key, how="left_anti")
         merged = merged.unionByName(changed.select(*merged.columns))
         attempt = uuid.uuid4().hex
         merged.write.mode("errorifexists").parquet(self._version_path(batch_id, attempt))
@@ -108,7 +99,7 @@ class AppendTables:
         return f"{self.root}/{name}/batch-{batch_id:012d}-{attempt}"
 
     def append(self, frames: dict[str, DataFrame], batch_id: int) -> None:
-        if self.log.attempt_of(batch_id) is not None:
+        if batch_id in self.log.load():
             return
         attempt = uuid.uuid4().hex
         for name, frame in frames.items():
@@ -116,7 +107,7 @@ class AppendTables:
         self.log.commit(batch_id, attempt)
 
     def read(self, name: str) -> DataFrame:
-        paths = [self._path(name, b, a) for b, a in self.log.all_attempts()]
+        paths = [self._path(name, b, a) for b, a in sorted(self.log.load().items())]
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
