@@ -21,12 +21,14 @@ per id with string payloads would need a sort-based aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from podium.functions import broadcast_if_small
 
 TIERS = {1: "bronze", 2: "silver", 3: "gold"}
 CATEGORY_PREFIX = {"question": "q", "answer": "a"}
+TOP_BADGES = 3
 COUNTER_COLUMNS = ["q_bronze", "q_silver", "q_gold", "a_bronze", "a_silver", "a_gold"]
 
 
@@ -126,6 +128,24 @@ def user_badge_counts(awards: DataFrame) -> DataFrame:
     return distinct.groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("award_count"))
 
 
+def top_badges_per_user(awards: DataFrame, catalog: DataFrame, k: int = TOP_BADGES) -> DataFrame:
+    """Each user's ``k`` most frequent scoring badge names: ``user_id, rank, name, award_count``.
+
+    Distinct scoring awards are counted per ``(user_id, name)`` first, so the
+    ranking window sees at most one row per scoring catalogue name for each
+    user, however many awards a user holds.  Ties go to the smaller name
+    (binary order); ranks are 1 to ``k`` without gaps.  The ``rank <= k``
+    filter lets Spark keep a partial top ``k`` per user before the window's
+    shuffle.
+    """
+    per_name = classify_awards(awards, catalog).groupBy("user_id", "name").agg(
+        F.count(F.lit(1)).alias("award_count")
+    )
+    order = Window.partitionBy("user_id").orderBy(F.col("award_count").desc(), F.col("name"))
+    ranked = per_name.withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select("user_id", "rank", "name", "award_count")
+
+
 def unscored_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per badge name, the distinct awards that score nothing, and whether it is listed."""
     entries = broadcast_if_small(resolve_catalog(catalog).select("name", "scoring"))

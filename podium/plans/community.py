@@ -66,6 +66,13 @@ def unscored_awards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_badges_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's three most frequent scoring badge names, ties by name."""
+    return badges.top_badges_per_user(
+        tables.read_awards(spark, folder), tables.read_award_catalog(spark, folder)
+    )
+
+
 # Posts
 
 
@@ -74,6 +81,11 @@ def post_counts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.post_counts(tables.read_posts(spark, folder))
 
 
+def post_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per owner split into questions, answers and other kinds."""
+    return posts.post_counts_by_type(tables.read_typed_posts(spark, folder))
+
+
 def unowned_post_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of posts without an owner."""
     return posts.unowned_post_count(tables.read_posts(spark, folder))

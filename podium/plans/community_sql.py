@@ -162,6 +162,14 @@ USER_BADGE_COUNTS_SQL = _with(_AWARDS) + """
 SELECT user_id, name, CAST(count(*) AS BIGINT) AS award_count
 FROM dist_awards GROUP BY user_id, name"""
 
+TOP_BADGES_PER_USER_SQL = _with(_CATALOG, _AWARDS, _SCORED) + """
+SELECT user_id, rank, name, award_count FROM (
+    SELECT user_id, name, award_count,
+           row_number() OVER (PARTITION BY user_id ORDER BY award_count DESC, name) AS rank
+    FROM (SELECT user_id, name, CAST(count(*) AS BIGINT) AS award_count
+          FROM scored GROUP BY user_id, name)
+) WHERE rank <= 3"""
+
 UNSCORED_AWARDS_SQL = _with(_CATALOG, _AWARDS) + """
 SELECT a.name, CAST(count(*) AS BIGINT) AS award_count, bool_or(c.name IS NOT NULL) AS listed
 FROM dist_awards a LEFT JOIN cat c ON a.name = c.name
@@ -170,6 +178,15 @@ GROUP BY a.name"""
 
 POST_COUNTS_SQL = _with(_POSTS) + "SELECT user_id, post_count FROM pc"
 
+POST_COUNTS_BY_TYPE_SQL = """
+SELECT owner_user_id AS user_id,
+       CAST(count(*) FILTER (WHERE post_type_id = 1) AS BIGINT) AS questions,
+       CAST(count(*) FILTER (WHERE post_type_id = 2) AS BIGINT) AS answers,
+       CAST(count(*) FILTER (WHERE post_type_id IS NULL OR post_type_id NOT IN (1, 2))
+            AS BIGINT) AS other_posts,
+       CAST(count(*) AS BIGINT) AS post_count
+FROM forum_posts WHERE owner_user_id IS NOT NULL GROUP BY owner_user_id"""
+
 UNOWNED_POST_COUNT_SQL = """
 SELECT CAST(count(*) FILTER (WHERE owner_user_id IS NULL) AS BIGINT) AS unowned_posts
 FROM forum_posts"""

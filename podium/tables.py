@@ -41,6 +41,16 @@ def posts_from(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_typed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post with its kind: ``post_id, owner_user_id, post_type_id``."""
+    raw = spark.read.parquet(table_path(folder, "forum_posts"))
+    return raw.select(
+        F.col("post_id").cast("bigint").alias("post_id"),
+        F.col("owner_user_id").cast("bigint").alias("owner_user_id"),
+        F.col("post_type_id").cast("int").alias("post_type_id"),
+    )
+
+
 def read_awards(spark: SparkSession, folder: str) -> DataFrame:
     """Badge awards as exported, copies included: ``award_id, user_id, name``.
 
