@@ -170,14 +170,28 @@ def profile_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 # Two-means
 
 
-def _seeded_features(spark: SparkSession, folder: str):
-    feats = user_features(spark, folder)
+def written_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles written once under the checkpoint directory and read back.
+
+    The two-means reads its users at least twice (the score reduction, then the
+    final assignment or the exemplar descriptions).  Reading a written table,
+    one row of twelve numbers per user, keeps those passes from scanning and
+    joining the posts and awards again, and cuts the lineage: a lost executor
+    recomputes from this table, not from the raw tables.
+    """
+    return build_profiles(spark, folder)
+
+
+def _seeded_features(spark: SparkSession, folder: str, reread: bool = True):
+    """Features and seeds; ``reread`` when the caller reads the users again."""
+    profile_df = written_profiles(spark, folder) if reread else profile_frame(spark, folder)
+    feats = features.user_features(profile_df)
     return feats, sampling.pick_seeds(feats)
 
 
 def pick_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """The two starting users of the two-means and their scores."""
-    _, seeds = _seeded_features(spark, folder)
+    _, seeds = _seeded_features(spark, folder, reread=False)
     return sampling.seeds_frame(spark, seeds)
 
 
@@ -212,14 +226,21 @@ def reassign_once(spark: SparkSession, folder: str) -> DataFrame:
     return two_means.reassign(assigned, centres[1], centres[2]).select("user_id", "cluster")
 
 
-def fit(spark: SparkSession, folder: str) -> two_means.TwoMeansFit:
-    """The full 1000-round two-means over the profiles of ``folder``."""
-    return two_means.fit_two_means(user_features(spark, folder))
+def fit(spark: SparkSession, folder: str, reread: bool = False) -> two_means.TwoMeansFit:
+    """The full 1000-round two-means over the profiles of ``folder``.
+
+    The fit reads the users once, into its cached score reduction, so reports
+    that need only the centres run it over the lazy profile plan; with
+    ``reread`` (the caller goes on to read the assignments) it runs over the
+    written profiles instead.
+    """
+    profile_df = written_profiles(spark, folder) if reread else profile_frame(spark, folder)
+    return two_means.fit_two_means(features.user_features(profile_df))
 
 
 def fit_two_means(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id, score, cluster`` after round 1000."""
-    return fit(spark, folder).assignments()
+    return fit(spark, folder, reread=True).assignments()
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +259,7 @@ def _exemplars(spark: SparkSession, result: two_means.TwoMeansFit, profile_df: D
 
 def cluster_exemplars(spark: SparkSession, folder: str) -> DataFrame:
     """The member with the smallest id of each final cluster, with its description."""
-    profile_df = profile_frame(spark, folder)
+    profile_df = written_profiles(spark, folder)
     result = two_means.fit_two_means(features.user_features(profile_df))
     return _exemplars(spark, result, profile_df)
 
@@ -261,7 +282,7 @@ def report_lines(spark: SparkSession, result: two_means.TwoMeansFit, exemplars:
 
 def cluster_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The clustering job's six report lines."""
-    profile_df = profile_frame(spark, folder)
+    profile_df = written_profiles(spark, folder)
     result = two_means.fit_two_means(features.user_features(profile_df))
     return report_lines(spark, result, _exemplars(spark, result, profile_df))
 
@@ -279,7 +300,7 @@ def label_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_users(spark: SparkSession, folder: str) -> DataFrame:
     """Every profiled user's final cluster and label."""
-    result = fit(spark, folder)
+    result = fit(spark, folder, reread=True)
     return result.assign(result.features).select(
         "user_id", "cluster", result.label_column().alias("label")
     )

@@ -114,3 +114,11 @@ def test_scans_read_only_needed_columns(spark, tables_dirs):
     assert "ReadSchema: struct<owner_user_id:bigint>" in plan
     profile_plan = _plan(reports.profile_frame(spark, tables_dirs[0]))
     assert "about_me" not in profile_plan and "body" not in profile_plan
+
+
+def test_segments_read_written_profiles_not_raw_tables(spark, tables_dirs):
+    from podium.plans import community as reports
+
+    plan = _plan(reports.segment_users(spark, tables_dirs[0]))
+    assert "forum_posts" not in plan and "awards" not in plan
+    assert "profiles-" in plan
