@@ -11,9 +11,10 @@ the same centres).  An empty cluster whose centre is due is an error.
 
 Execution.  Distances depend on the score alone, so users with equal scores
 always share a cluster.  The features are therefore reduced once to one row per
-distinct score (count and four feature sums) and saved under the checkpoint
-directory; it stays a distributed table.  Each round is one aggregate over that
-table which returns two rows to the driver.  An assignment is fully described
+distinct score (count and four feature sums), coalesced to as many partitions
+as its row count needs, checkpointed under the shared checkpoint directory and
+cached; it stays a distributed table.  Each round is one aggregate over that table which returns
+two rows to the driver.  An assignment is fully described
 by a three-number state: the two centre scores it was made against and the
 cluster that owns their exact midpoint (the only score that can tie).  The
 state sequence is deterministic, so the loop stops as soon as a round moves
@@ -31,10 +32,16 @@ from pyspark.sql import functions as F
 from podium.functions import truncated_div
 from podium.operators.features import FEATURE_COLUMNS
 from podium.operators.sampling import SEED_DRAWS, Seeds, seeds_from_candidates
+from podium.session import checkpoint_root
 from podium.functions import sample_key
 
 DEFAULT_ROUNDS = 1000
 
+# Rows of the cached score reduction per partition.  Each round is one small
+# aggregate over that table, so it should run as few tasks as the table's size
+# needs, not one per shuffle partition of the reduction.
+ROWS_PER_ROUND_TASK = 500_000
+
 CENTRE_SCHEMA = (
     "cluster int, vote_ratio bigint, post_ratio bigint, question_ratio bigint, "
     "answer_ratio bigint, score bigint, size bigint"
@@ -236,11 +243,27 @@ def fit_two_means(
     several sessions.
     """
     feats = features.select("user_id", *FEATURE_COLUMNS, "score")
-    reduced = reduce_by_score(feats).persist()
+    table = round_table(reduce_by_score(feats))
+    try:
+        return _fit(feats, table, seeds, max_iter, round_log, stop_after_round)
+    finally:
+        table.unpersist()
+
+
+def round_table(reduced: DataFrame) -> DataFrame:
+    """The score reduction as the rounds read it: coalesced to as many partitions
+    as its row count needs, checkpointed under the shared checkpoint directory
+    (so a lost executor re-reads it instead of recomputing the features), and
+    cached.  The caller unpersists the result."""
+    checkpoint_root(reduced.sparkSession)
+    cached = reduced.persist()
     try:
-        return _fit(feats, reduced, seeds, max_iter, round_log, stop_after_round)
+        tasks = max(1, -(-cached.count() // ROWS_PER_ROUND_TASK))
+        sized = cached.coalesce(tasks) if cached.rdd.getNumPartitions() > tasks else cached
+        saved = sized.checkpoint(eager=True)
     finally:
-        reduced.unpersist()
+        cached.unpersist()
+    return saved.persist()
 
 
 def _fit(feats, reduced, seeds, max_iter, round_log, stop_after_round) -> TwoMeansFit:
