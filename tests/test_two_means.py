@@ -169,3 +169,18 @@ def test_resume_from_any_round_gives_the_unbroken_result(spark, tmp_path):
         assert assignment(resumed) == assignment(unbroken)
         assert centre_tuples(resumed) == centre_tuples(unbroken)
         assert resumed.sizes == unbroken.sizes
+
+
+def test_round_table_is_compact_and_cut_from_its_lineage(spark):
+    points = {u: (u % 7 - 3, u % 5, u % 3, u % 2) for u in range(1, 200)}
+    feats = frame(spark, points)
+    reduced = two_means.reduce_by_score(feats)
+    table = two_means.round_table(reduced)
+    try:
+        assert table.rdd.getNumPartitions() == 1
+        plan = table._jdf.queryExecution().analyzed().toString()
+        assert plan.startswith("LogicalRDD") and "LocalRelation" not in plan
+        assert sorted(tuple(r) for r in table.collect()) == sorted(
+            tuple(r) for r in reduced.collect())
+    finally:
+        table.unpersist()
