@@ -27,15 +27,36 @@ class CommitLog:
         self.root = root.rstrip("/")
         self.path = f"{self.root}/commits"
 
-    def load(self) -> dict[int, str]:
-        """Batch id to the attempt committed for it (the first, should one repeat)."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
         except AnalysisException:
+            return None
+
+    def load(self) -> dict[int, str]:
+        """Batch id to the attempt committed for it (the first, should one repeat)."""
+        log = self._log()
+        if log is None:
             return {}
         firsts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         return {r["batch_id"]: r["attempt"] for r in firsts.collect()}
 
+    def status(self, batch_id: int | None) -> tuple[bool, tuple[int, str] | None]:
+        """Whether ``batch_id`` is committed (never, for ``None``), and the latest
+        committed batch with its first attempt: one aggregate row, however long
+        the log grows."""
+        log = self._log()
+        if log is None:
+            return False, None
+        row = log.agg(
+            F.max(F.col("batch_id") == F.lit(batch_id)).alias("done"),
+            F.min(F.struct((-F.col("batch_id")).alias("neg_batch"), "attempt")).alias("latest"),
+        ).first()
+        latest = row["latest"]
+        if latest is None:
+            return False, None
+        return bool(row["done"]), (-latest["neg_batch"], latest["attempt"])
+
     def commit(self, batch_id: int, attempt: str) -> None:
         self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
@@ -61,24 +82,21 @@ class UpsertTable:
     def _version_path(self, batch_id: int, attempt: str) -> str:
         return f"{self.root}/versions/batch-{batch_id:012d}-{attempt}"
 
-    def _read(self, commits: dict[int, str]) -> DataFrame:
-        if not commits:
+    def _read(self, latest: tuple[int, str] | None) -> DataFrame:
+        if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        latest = max(commits)
-        return self.spark.read.schema(self.schema).parquet(
-            self._version_path(latest, commits[latest])
-        )
+        return self.spark.read.schema(self.schema).parquet(self._version_path(*latest))
 
     def read(self) -> DataFrame:
         """The latest complete version."""
-        return self._read(self.log.load())
+        return self._read(self.log.status(None)[1])
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        commits = self.log.load()
-        if batch_id in commits:
+        done, latest = self.log.status(batch_id)
+        if done:
             return
         changed = batch.persist()
-        merged = self._read(commits).join(changed.select(*self.key), on=self.key, how="left_anti")
+        merged = self._read(latest).join(changed.select(*self.key), on=self.key, how="left_anti")
         merged = merged.unionByName(changed.select(*merged.columns))
         attempt = uuid.uuid4().hex
         merged.write.mode("errorifexists").parquet(self._version_path(batch_id, attempt))
@@ -99,7 +117,7 @@ class AppendTables:
         return f"{self.root}/{name}/batch-{batch_id:012d}-{attempt}"
 
     def append(self, frames: dict[str, DataFrame], batch_id: int) -> None:
-        if batch_id in self.log.load():
+        if self.log.status(batch_id)[0]:
             return
         attempt = uuid.uuid4().hex
         for name, frame in frames.items():
