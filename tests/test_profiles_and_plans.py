@@ -122,3 +122,12 @@ def test_segments_read_written_profiles_not_raw_tables(spark, tables_dirs):
     plan = _plan(reports.segment_users(spark, tables_dirs[0]))
     assert "forum_posts" not in plan and "awards" not in plan
     assert "profiles-" in plan
+
+
+def test_top_badges_keep_a_partial_top_three_before_the_shuffle(spark, tables_dirs):
+    from podium.plans import community as reports
+
+    plan = _plan(reports.top_badges_per_user(spark, tables_dirs[0]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    kinds = _plan(reports.post_counts_by_type(spark, tables_dirs[0]))
+    assert "ReadSchema: struct<post_type_id:int,owner_user_id:bigint>" in kinds
