@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, languages, mixing, perplexity, shards, simhash, toxicity
+from podium.llm import decontamination, language_model, languages, mixing, perplexity, shards, simhash, substrings, toxicity
 from podium.llm.tables import corpus
 
 SHARDS = 40
@@ -16,6 +16,12 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut all passages of 50 bytes or more that an earlier document holds as well."""
+    return substrings.without_repeats(corpus(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def uniform_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents to 40 shards at random, with row counts at most one apart."""
     text = F.coalesce("text", F.lit(""))
@@ -61,6 +67,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a bigram model of six sevenths of them."""
+    docs = corpus(spark, tables_dir, "documents")
+    return language_model.score_texts(docs, docs.where(_fold(7) != 2)).withColumn("held_out", _fold(7) == 2)
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and keep those that read like others of their language."""
     return perplexity.judge_quality(corpus(spark, tables_dir, "documents")).drop("lang")
