@@ -13,6 +13,7 @@ multikey quicksort, eight bytes at a time.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -69,8 +70,11 @@ def _place(digests: np.ndarray) -> np.ndarray:
     return mixed(digests) >> _PLACE_SHIFT
 
 
-def _repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bitmap of the places that anchors of two or more documents fall on, and the places found almost everywhere."""
+def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """A bitmap of the places that anchors of two or more documents fall on, and the places found almost everywhere.
+
+    The bitmap comes in compressed ranges: it is mostly zeros and goes to every task.
+    """
     width = PLACES // RANGES
 
     def seen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,15 +102,15 @@ def _repeated_anchors(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             found = count & 0xFFFFFF
             hot = np.flatnonzero(found > max(HOT_SHARE * slices_[k], 8)) + k * width
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k]), pa.array([np.packbits(count > 1, bitorder="little").tobytes()], pa.binary()),
+                [pa.array([k]), pa.array([zlib.compress(np.packbits(count > 1, bitorder="little"), 1)], pa.binary()),
                  pa.array([hot])], names=["range", "bits", "hot"])
 
     parts = (docs.select("text").mapInArrow(seen, "range long, places binary").repartition(RANGES, "range")
              .mapInArrow(joined, "range long, bits binary, hot array<long>"))
-    bits = np.zeros(PLACES // 8, np.uint8)
+    bits = [zlib.compress(bytes(width // 8), 1)] * RANGES
     hot = [np.zeros(0, np.int64)]
     for row in parts.toLocalIterator():
-        bits[row["range"] * width // 8: (row["range"] + 1) * width // 8] = np.frombuffer(row["bits"], np.uint8)
+        bits[row["range"]] = bytes(row["bits"])
         hot.append(np.array(row["hot"], np.int64))
     return bits, np.sort(np.concatenate(hot))
 
@@ -134,7 +138,8 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((*_repeated_anchors(docs), _splitters(docs, buckets)))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, hot, splitters = shared.value
+        ranges, hot, splitters = shared.value
+        bits = np.frombuffer(b"".join(map(zlib.decompress, ranges)), np.uint8)
         for rows in slices(batches, most_bytes=_SLICE):
             data, offsets = text_bytes(rows.column("text"))
             ids = rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
