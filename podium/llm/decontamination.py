@@ -57,7 +57,7 @@ def _item_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_filter(items: DataFrame) -> np.ndarray:
     """A bitmap of the items' shingles; its size is fixed, so it can go to every task."""
-    bits = min(FILTER_BITS, 1 << max(16, (64 * items.agg(F.sum(F.size("shingles"))).first()[0]).bit_length()))
+    bits = min(FILTER_BITS, 1 << max(16, (4096 * items.agg(F.sum(F.size("shingles"))).first()[0]).bit_length()))
     table = np.zeros(bits // 8, np.uint8)
     rows = (items.select(F.explode("shingles").alias("shingle"))
             .select(F.pmod("shingle", F.lit(bits)).cast("int").alias("place")).groupBy(F.floor(F.col("place") / 8).alias("byte"))

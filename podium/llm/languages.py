@@ -119,7 +119,7 @@ def train(texts: list[str], languages: list[str], passes: int = 3, seed: int = 0
     rng = np.random.default_rng(seed)
     weights, seen = np.zeros((FEATURES, len(names))), np.full((FEATURES, len(names)), 1e-3)
     transitions, moved = np.zeros((len(names), len(names))), np.full((len(names), len(names)), 1e-3)
-    for _ in range(passes):
+    for _ in range(passes if len(runs) else 0):
         for batch in np.array_split(rng.permutation(len(runs)), max(1, len(runs) // 400)):
             place = np.concatenate([np.arange(runs[r], ends[r]) for r in batch])
             cuts = np.concatenate([[0], np.cumsum((ends - runs)[batch])])[::4]
