@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
@@ -65,6 +65,13 @@ def _count_pairs(docs: DataFrame, keys: np.ndarray, contexts: np.ndarray) -> Dat
     return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def _discounts(seen: dict[str, int]) -> tuple[float, float]:
+    """What to take off pairs seen twice and more often, from how many were seen one to four times (Kneser-Ney)."""
+    n1, n2, n3, n4 = (seen.get(str(k), 0) + 0.5 for k in (1, 2, 3, 4))
+    share = n1 / (n1 + 2 * n2)
+    return min(max(2 - 3 * share * n3 / n2, 0.5), 1.9), min(max(3 - 4 * share * n4 / n3, 0.5), 1.9)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` with a model of ``training(text)``.
 
@@ -86,10 +93,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     trie = None
     if len(keys):
         contexts = np.sort(np.lexsort((keys, -known))[:MOST_CONTEXTS])
-        pairs = (_count_pairs(training, keys, contexts).where("n > 1")
+        seen = Observation()
+        pairs = (_count_pairs(training, keys, contexts)
+                 .observe(seen, *[F.count_if(F.col("n") == k).alias(str(k)) for k in (1, 2, 3, 4)]).where("n > 1")
                  .orderBy(F.desc("n"), "pair").limit(MOST_PAIRS).toPandas().sort_values("pair"))
         trie = build(keys, np.log10((known - discount) / total), contexts, known[contexts],
-                     pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), 0.75)
+                     pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), _discounts(seen.get))
     model = docs.sparkSession.sparkContext.broadcast((trie, known))
     base = float(np.log10(total + different + 1))
 

@@ -113,15 +113,16 @@ class BigramTrie:
 
 
 def build(keys: np.ndarray, logs: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
-          pairs: np.ndarray, counts: np.ndarray, discount: float) -> BigramTrie:
+          pairs: np.ndarray, counts: np.ndarray, discounts: tuple[float, float]) -> BigramTrie:
     """Make a trie from sorted word keys, their log10 probabilities, the context words with their totals,
-    and sorted ``pairs`` (context number * words + word) with their counts.
+    and sorted ``pairs`` (context number * words + word) with their counts, two or more.
+    ``discounts`` are taken off counts of two and of more.
 
     A pair's probability is its discounted share plus what the context leaves
     to all words by their own probability.
     """
     context, word = pairs // len(keys), pairs % len(keys)
-    share = (counts - discount) / totals[context]
+    share = (counts - np.where(counts == 2, *discounts)) / totals[context]
     left = np.clip(1 - np.bincount(context, share, minlength=len(contexts)), 1e-9, 1)
     number = np.full(len(keys), -1)
     number[contexts] = np.arange(len(contexts))

@@ -165,7 +165,8 @@ def test_language_model_counts_every_word(spark, monkeypatch, most_words):
         assert found[i].base_score == pytest.approx(base) and found[i].train_tokens == total
         assert (found[i].n_tokens, found[i].n_known) == (len(own), sum(counts[w] > 0 for w in own))
         assert found[i].score < 0
-    assert sum(found[i].score for i in range(80)) > sum(found[i].base_score for i in range(80))
+    unseen = range(60, 80)  # adding one to counts flatters texts the model was made of
+    assert sum(found[i].score for i in unseen) > sum(found[i].base_score for i in unseen)
 
 
 def test_text_measures_equal_brute_force(spark):
