@@ -168,7 +168,7 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
             begin = first - offsets[text]
             yield _covered(doc[copy], begin[copy], begin[copy] + count[copy] + LENGTH - 1)
             order = order[doc[order] == least]
-            order = order[np.argsort(bucket[order], kind="stable")]
+            order = order[np.lexsort((eight[first[order] + LENGTH // 2].byteswap(), bucket[order]))]
             cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
             for k in range(0, len(cuts) - 1, 64):
                 yield _packed(bucket, doc, begin, count, data, first, order, cuts[k: k + 65])
@@ -217,27 +217,35 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed bytes behind their original length."""
+    return len(values.tobytes()).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), kind)
+
+
 def _packed(bucket, doc, begin, count, data, first, order, cuts) -> pa.RecordBatch:
     """One row a bucket with the blocks it gets."""
     columns = {name: [] for name in ("bucket", "doc", "begin", "size", "bytes")}
     for a, b in zip(cuts, cuts[1:]):
         some = order[a:b]
         columns["bucket"].append(int(bucket[some[0]]))
-        columns["doc"].append(doc[some].tobytes())
-        columns["begin"].append(begin[some].astype(np.int32 if begin[some].max() < 2 ** 31 else np.int64).tobytes())
-        columns["size"].append(count[some].astype(np.uint8).tobytes())
-        columns["bytes"].append(data[_spread(first[some], count[some] + LENGTH - 1)].tobytes())
+        columns["doc"].append(_squeezed(doc[some]))
+        columns["begin"].append(_squeezed(begin[some]))
+        columns["size"].append(_squeezed(count[some].astype(np.uint8)))
+        columns["bytes"].append(_squeezed(data[_spread(first[some], count[some] + LENGTH - 1)]))
     types = [pa.int64()] + [pa.binary()] * 4
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), types)], names=list(columns))
 
 
 def _matches(rows: list[dict]) -> pa.RecordBatch:
     """Sort a bucket's suffixes and return what windows with an equal in a smaller document cover."""
-    doc = np.concatenate([np.frombuffer(r["doc"], np.int64) for r in rows])
-    size = np.concatenate([np.frombuffer(r["size"], np.uint8) for r in rows]).astype(np.int64)
-    begin = np.concatenate([np.frombuffer(r["begin"], np.int64 if len(r["begin"]) == len(r["doc"]) else np.int32)
-                            for r in rows]).astype(np.int64)
-    eight = lanes(np.concatenate([np.frombuffer(r["bytes"], np.uint8) for r in rows]))
+    doc, begin, size, text = (np.concatenate([_restored(row[name], kind) for row in rows]) for name, kind in (
+        ("doc", np.int64), ("begin", np.int64), ("size", np.uint8), ("bytes", np.uint8)))
+    size = size.astype(np.int64)
+    eight = lanes(text)
     block = np.repeat(np.arange(len(doc)), size)
     stored = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
     suffix = _spread(stored, size)
