@@ -1,13 +1,11 @@
 """Column expressions shared by the operators and loaders."""
 
 from podium.functions.arithmetic import truncated_div
-from podium.functions.joins import broadcast_if_small
 from podium.functions.sample_keys import sample_key
 from podium.functions.text import attribute_value, has_attribute, is_blank, parse_long
 
 __all__ = [
     "attribute_value",
-    "broadcast_if_small",
     "has_attribute",
     "is_blank",
     "parse_long",

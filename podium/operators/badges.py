@@ -6,8 +6,8 @@ counting entry, the one with the highest ``catalog_id``, has tier 1, 2 or 3
 (bronze, silver, gold).  Badge type 0 makes it a question badge and any other
 type an answer badge.
 
-Plan shape: the catalogue is resolved once and broadcast (behind a size check)
-into a map-side hash join, awards are filtered before anything is shuffled,
+Plan shape: the catalogue is resolved once and joined, by broadcast as long as
+Spark finds it small, awards are filtered before anything is shuffled,
 copies of an award are removed by a shuffle keyed by the award (uniform, so a
 user holding a third of all awards does not make one task hot), and the
 per-user counters are a partial-plus-final hash aggregate.
@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from podium.functions import broadcast_if_small
-
 TIERS = {1: "bronze", 2: "silver", 3: "gold"}
 CATEGORY_PREFIX = {"question": "q", "answer": "a"}
 TOP_BADGES = 3
@@ -52,9 +50,8 @@ def resolve_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def scoring_catalog(catalog: DataFrame) -> DataFrame:
-    """Resolved entries that score: ``name, category, tier``, broadcast if small."""
-    resolved = resolve_catalog(catalog).filter("scoring").select("name", "category", "tier")
-    return broadcast_if_small(resolved)
+    """Resolved entries that score: ``name, category, tier``."""
+    return resolve_catalog(catalog).filter("scoring").select("name", "category", "tier")
 
 
 def classify_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -148,7 +145,7 @@ def top_badges_per_user(awards: DataFrame, catalog: DataFrame, k: int = TOP_BADG
 
 def unscored_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per badge name, the distinct awards that score nothing, and whether it is listed."""
-    entries = broadcast_if_small(resolve_catalog(catalog).select("name", "scoring"))
+    entries = resolve_catalog(catalog).select("name", "scoring")
     looked_up = awards.join(entries, on="name", how="left")
     unscored = looked_up.filter(F.col("scoring").isNull() | ~F.col("scoring"))
     distinct = unscored.select("award_id", "name", "scoring").distinct()

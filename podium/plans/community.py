@@ -250,11 +250,11 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _exemplars(spark: SparkSession, result: two_means.TwoMeansFit, profile_df: DataFrame):
     assigned = result.assignments()
-    firsts = assigned.groupBy("cluster").agg(F.min("user_id").alias("user_id"))
-    described = features.profile_descriptions(profile_df)
-    return firsts.join(described, on="user_id", how="inner").select(
-        "cluster", "user_id", "description"
-    )
+    firsts = {r["user_id"]: r["cluster"] for r in
+              assigned.groupBy("cluster").agg(F.min("user_id").alias("user_id")).collect()}
+    described = features.profile_descriptions(profile_df.filter(F.col("user_id").isin(*firsts)))
+    cluster = F.create_map(*[F.lit(x) for item in firsts.items() for x in item])[F.col("user_id")]
+    return described.select(cluster.alias("cluster"), "user_id", "description")
 
 
 def cluster_exemplars(spark: SparkSession, folder: str) -> DataFrame:

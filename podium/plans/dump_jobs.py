@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.session import new_run_dir
 from podium.operators import badges, features, profiles, sampling, two_means
 from podium.sources import dumps, keyed_text, sinks
 
@@ -57,8 +58,9 @@ def badge_count_alt_job(
 
 def user_badge_name_count_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Count badge records per user and name, listed or not; save as keyed text."""
-    counts = _award_records(lines).groupBy("user_id", "name").agg(
-        F.count(F.lit(1)).alias("award_count")
+    counts = sinks.write_table(
+        _award_records(lines).groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("award_count")),
+        new_run_dir(spark, "user-badge-counts-table"),
     )
     sinks.write_text_lines(keyed_text.user_badge_count_lines(counts), output)
     return counts
@@ -95,7 +97,9 @@ def post_count_job(spark: SparkSession, lines: DataFrame, output: str) -> PostCo
         unowned = by_owner.filter(F.col("owner_user_id").isNull()).collect()
     finally:
         by_owner.unpersist()
-    return PostCountRun(counts, unowned[0]["n"] if unowned else 0, sampling.sample_rows(counts))
+    run = PostCountRun(counts, unowned[0]["n"] if unowned else 0, sampling.sample_rows(counts))
+    print(*run.report(), sep="\n")
+    return run
 
 
 @dataclass
@@ -120,7 +124,9 @@ def profile_join_job(
         spark.read.parquet(post_counts_path),
     )
     saved = sinks.write_table(joined, output)
-    return ProfileJoinRun(saved, sampling.sample_rows(saved))
+    preview = sampling.sample_rows(saved)
+    preview.show(sampling.PREVIEW_ROWS, truncate=False)
+    return ProfileJoinRun(saved, preview)
 
 
 REPORT_SCHEMA = (
@@ -136,31 +142,24 @@ class KMeansReport:
     lines: list[str]
 
 
-def kmeans_report_job(spark: SparkSession, profiles_path: str, show: bool = True) -> KMeansReport:
+def kmeans_report_job(spark: SparkSession, profiles_path: str) -> KMeansReport:
     """Two-means over saved profiles; report centres, sizes and one member each."""
     saved = spark.read.parquet(profiles_path)
     result = two_means.fit_two_means(features.user_features(saved))
-    exemplar_rows = result.assignments().groupBy("cluster").agg(
-        F.min("user_id").alias("exemplar_user_id")
-    )
-    described = exemplar_rows.join(
-        features.profile_descriptions(saved).withColumnRenamed("user_id", "exemplar_user_id"),
-        on="exemplar_user_id",
-    ).collect()
-    exemplars = {r["cluster"]: r for r in described}
-    lines = [exemplars[c]["description"] for c in (1, 2) if c in exemplars]
+    firsts = result.assignments().groupBy("cluster").agg(F.min("user_id").alias("user_id")).collect()
+    exemplars = {r["cluster"]: r["user_id"] for r in firsts}
+    described = features.profile_descriptions(saved.filter(F.col("user_id").isin(*exemplars.values())))
+    descriptions = {r["user_id"]: r["description"] for r in described.collect()}
+    lines = [descriptions[exemplars[c]] for c in (1, 2) if c in exemplars]
     rows = []
     for cluster in (1, 2):
         c = result.centres[cluster]
         size = result.sizes.get(cluster, 0)
         lines.append(f"{c.vote_ratio} {c.post_ratio} {c.question_ratio} {c.answer_ratio}")
         lines.append(f"There are {size} users in group {cluster}")
-        exemplar = exemplars[cluster]["exemplar_user_id"] if cluster in exemplars else None
         rows.append((cluster, c.vote_ratio, c.post_ratio, c.question_ratio, c.answer_ratio,
-                     size, exemplar))
-    if show:
-        for line in lines:
-            print(line)
+                     size, exemplars.get(cluster)))
+    print(*lines, sep="\n")
     return KMeansReport(result, spark.createDataFrame(rows, REPORT_SCHEMA), lines)
 
 

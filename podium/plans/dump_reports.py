@@ -110,7 +110,7 @@ def profile_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The clustering job over the profiles the users job saved."""
-    return dump_jobs.kmeans_report_job(spark, _saved_profiles(spark, folder), show=False).rows
+    return dump_jobs.kmeans_report_job(spark, _saved_profiles(spark, folder)).rows
 
 
 def segment_users_from_dumps(spark: SparkSession, folder: str) -> DataFrame:

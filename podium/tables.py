@@ -15,9 +15,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_members(spark: SparkSession, folder: str) -> DataFrame:
+def read_members(spark: SparkSession, folder: str, export: str = "members") -> DataFrame:
     """One row per user account: ``user_id, reputation, up_votes, down_votes``."""
-    return members_from(spark.read.parquet(table_path(folder, "members")))
+    return members_from(spark.read.parquet(table_path(folder, export)))
 
 
 def members_from(raw: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def read_typed_posts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_awards(spark: SparkSession, folder: str) -> DataFrame:
+def read_awards(spark: SparkSession, folder: str, export: str = "awards") -> DataFrame:
     """Badge awards as exported, copies included: ``award_id, user_id, name``.
 
     Operators that count awards remove the copies themselves, after any filter,
     so that only the rows they keep are shuffled by ``award_id``.
     """
-    return awards_from(spark.read.parquet(table_path(folder, "awards")))
+    return awards_from(spark.read.parquet(table_path(folder, export)))
 
 
 def awards_from(raw: DataFrame) -> DataFrame:
