@@ -86,19 +86,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = (once + 0.5) / (once + 2 * twice + 1)
     unknown = float(np.log10(max(discount * different, 0.5) / max(total, 1)))
-    top = counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS).toPandas()
-    keys = top["word"].to_numpy(np.int64).view(np.uint64) >> np.uint64(16)
+    top = settled(counts.orderBy(F.desc("n"), "word").limit(MOST_WORDS), "top-words").toArrow()
+    keys = top["word"].to_numpy().view(np.uint64) >> np.uint64(16)
     keys, first = np.unique(keys, return_index=True)
-    known = top["n"].to_numpy(np.int64)[first]
+    known = top["n"].to_numpy()[first]
     trie = None
     if len(keys):
         contexts = np.sort(np.lexsort((keys, -known))[:MOST_CONTEXTS])
         seen = Observation()
         pairs = (_count_pairs(training, keys, contexts)
                  .observe(seen, *[F.count_if(F.col("n") == k).alias(str(k)) for k in (1, 2, 3, 4)]).where("n > 1")
-                 .orderBy(F.desc("n"), "pair").limit(MOST_PAIRS).toPandas().sort_values("pair"))
+                 .orderBy(F.desc("n"), "pair").limit(MOST_PAIRS))
+        pairs = settled(pairs, "top-pairs").toArrow().sort_by("pair")
         trie = build(keys, np.log10((known - discount) / total), contexts, known[contexts],
-                     pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64), _discounts(seen.get))
+                     pairs["pair"].to_numpy(), pairs["n"].to_numpy(), _discounts(seen.get))
     model = docs.sparkSession.sparkContext.broadcast((trie, known))
     base = float(np.log10(total + different + 1))
 
