@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import attribute_value, has_attribute, is_blank, parse_long
+from podium.sources.sinks import write_table
 
 USERS, POSTS, BADGES = "Users", "Posts", "Badges"
 DUMPS = (USERS, POSTS, BADGES)
@@ -34,24 +35,48 @@ BAD_ATTRIBUTE = "bad_attribute"
 
 LINE_SCHEMA = "line_id bigint, dump string, line string"
 
+#: The ingest tables and their columns.
+TABLE_COLUMNS = {
+    "users": ["line_id", "record_no", "user_id", "reputation", "up_votes", "down_votes"],
+    "posts": ["line_id", "record_no", "owner_user_id"],
+    "awards": ["line_id", "record_no", "user_id", "name"],
+    "quarantine": ["line_id", "record_no", "dump", "record", "reason"],
+}
+
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines stored as a table ``line_id, dump, line``."""
     return spark.read.parquet(path).select("line_id", "dump", "line")
 
 
-def cut_mark(dump: F.Column) -> F.Column:
-    """The text each dump's records are cut at."""
-    return F.when(dump == BADGES, F.lit(">")).otherwise(F.lit("/>"))
+def read_dump_text(spark: SparkSession, path: str, dump: str) -> DataFrame:
+    """The lines of one raw dump file, such as ``Users.xml``, as ``line_id, dump, line``.
+
+    A large file is read in splits, in parallel.  A line's id is the byte offset of
+    its split plus its place in the split; since every line takes at least a byte,
+    ids are unique and rise through the file, though with gaps.  The file must be
+    plain text or, being then read as one split, gzip.
+    """
+    offset = F.col("_metadata.file_block_start")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))  # row number in the task
+    return spark.read.option("lineSep", "\n").text(path).select(
+        (offset + place + (offset > 0).cast("bigint")).alias("line_id"),
+        F.lit(dump).alias("dump"), F.col("value").alias("line"),
+    )
+
 
+def split_records(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
+    """One row per kept piece: ``line_id, dump, record_no, record``.
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """One row per kept piece: ``line_id, dump, record_no, record``."""
+    With ``keep_blank_lines`` a line without any piece gives one row whose
+    ``record_no`` and ``record`` are null.
+    """
     pieces = F.when(F.col("dump") == BADGES, F.split(F.col("line"), ">", -1)).otherwise(
         F.split(F.col("line"), "/>", -1)
     )
     kept = F.filter(pieces, lambda piece: ~is_blank(piece))
-    exploded = lines.select("line_id", "dump", F.posexplode(kept).alias("pos", "record"))
+    explode = F.posexplode_outer if keep_blank_lines else F.posexplode
+    exploded = lines.select("line_id", "dump", explode(kept).alias("pos", "record"))
     return exploded.select(
         "line_id", "dump", (F.col("pos") + 1).cast("int").alias("record_no"), "record"
     )
@@ -100,28 +125,28 @@ def parse_records(records: DataFrame) -> DataFrame:
 def users_from(parsed: DataFrame) -> DataFrame:
     """Usable Users rows: ``line_id, record_no, user_id, reputation, up_votes, down_votes``."""
     return parsed.filter((F.col("dump") == USERS) & F.col("reason").isNull()).select(
-        "line_id", "record_no", "user_id", "reputation", "up_votes", "down_votes"
+        *TABLE_COLUMNS["users"]
     )
 
 
 def posts_from(parsed: DataFrame) -> DataFrame:
     """Usable Posts rows: ``line_id, record_no, owner_user_id`` (owner nullable)."""
     return parsed.filter((F.col("dump") == POSTS) & F.col("reason").isNull()).select(
-        "line_id", "record_no", "owner_user_id"
+        *TABLE_COLUMNS["posts"]
     )
 
 
 def awards_from(parsed: DataFrame) -> DataFrame:
     """Usable Badges rows: ``line_id, record_no, user_id, name`` (name as written)."""
     return parsed.filter((F.col("dump") == BADGES) & F.col("reason").isNull()).select(
-        "line_id", "record_no", "user_id", "name"
+        *TABLE_COLUMNS["awards"]
     )
 
 
 def rejects_from(parsed: DataFrame) -> DataFrame:
     """Every kept piece that is not a usable row: ``line_id, record_no, dump, record, reason``."""
     return parsed.filter(F.col("reason").isNotNull()).select(
-        "line_id", "record_no", "dump", "record", "reason"
+        *TABLE_COLUMNS["quarantine"]
     )
 
 
@@ -167,45 +192,35 @@ def first_user_rows(users: DataFrame) -> DataFrame:
     )
 
 
-def parsed_for_ingest(lines: DataFrame) -> DataFrame:
-    """All pieces parsed, with the record text kept only for rejects."""
-    parsed = parse_records(split_records(lines))
-    return parsed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
-
-
 def ingest(lines: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the typed ``users``, ``posts`` and ``awards`` tables and the
     ``quarantine`` table under ``output``; return them as read back.
 
-    The lines are parsed once and kept cached while the four tables are
-    written; record text is kept only for rejects, so the cache stays narrow.
+    Each typed table comes from its own scan, filtered to its dump.  The
+    quarantine parses the lines a second time, which costs less than holding
+    every record on the executors.
     """
     root = output.rstrip("/")
-    spark = lines.sparkSession
-    parsed = parsed_for_ingest(lines).persist()
-    written = {}
-    try:
-        for name, frame in (
-            ("users", users_from(parsed)),
-            ("posts", posts_from(parsed)),
-            ("awards", awards_from(parsed)),
-            ("quarantine", rejects_from(parsed)),
-        ):
-            frame.write.mode("errorifexists").parquet(f"{root}/{name}")
-            written[name] = spark.read.parquet(f"{root}/{name}")
-    finally:
-        parsed.unpersist()
-    return written
-
-
-def counts_of_tables(users: DataFrame, posts: DataFrame, awards: DataFrame,
-                     quarantine: DataFrame) -> DataFrame:
-    """Per dump counts of what written ingest tables hold."""
-    no_reason = F.lit(None).cast("string").alias("reason")
-    pieces = (
-        users.select(F.lit(USERS).alias("dump"), no_reason)
-        .unionByName(posts.select(F.lit(POSTS).alias("dump"), no_reason))
-        .unionByName(awards.select(F.lit(BADGES).alias("dump"), no_reason))
-        .unionByName(quarantine.select("dump", "reason"))
+    frames = {
+        "users": load_member_dump(lines),
+        "posts": load_post_dump(lines),
+        "awards": load_award_dump(lines),
+        "quarantine": quarantine_rejects(lines),
+    }
+    return {name: write_table(frame, f"{root}/{name}") for name, frame in frames.items()}
+
+
+def counts_of_tables(tables: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Per dump counts of what the ingest tables hold; zeros for a dump of blank lines."""
+    loaded = {"users": USERS, "posts": POSTS, "awards": BADGES}
+    pieces = tables["quarantine"].select("dump", "reason")
+    for name, dump in loaded.items():
+        pieces = pieces.unionByName(
+            tables[name].select(F.lit(dump).alias("dump"), F.lit(None).cast("string").alias("reason"))
+        )
+    counts = ingest_counts(pieces)
+    measures = [c for c in counts.columns if c != "dump"]
+    zeros = lines.select("dump").distinct().select(
+        "dump", *[F.lit(0).cast("bigint").alias(c) for c in measures]
     )
-    return ingest_counts(pieces)
+    return counts.unionByName(zeros).groupBy("dump").agg(*[F.sum(c).alias(c) for c in measures])

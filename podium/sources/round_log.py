@@ -8,12 +8,12 @@ again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.features import FEATURE_COLUMNS
 from podium.operators.two_means import Centre, RoundLog, State
+from podium.sources.logs import append_record, read_if_present
 
 ROUND_SCHEMA = (
     "round int, centre_1 bigint, centre_2 bigint, tie_cluster int, "
@@ -31,15 +31,10 @@ class TableRoundLog(RoundLog):
         for k in (1, 2):
             for c in FEATURE_COLUMNS:
                 values.append(getattr(centres[k], c) if centres else None)
-        self.spark.createDataFrame([tuple(values)], ROUND_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self.path)
+        append_record(self.spark, self.path, ROUND_SCHEMA, tuple(values))
 
     def latest(self) -> tuple[int, State, dict[int, Centre] | None] | None:
-        try:
-            log = self.spark.read.schema(ROUND_SCHEMA).json(self.path)
-        except AnalysisException:
-            return None
+        log = read_if_present(self.spark, self.path, ROUND_SCHEMA)
         rows = log.orderBy(F.col("round").desc()).limit(1).collect()
         if not rows:
             return None

@@ -11,13 +11,15 @@ rewritten.
 
 from __future__ import annotations
 
+import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "stage string, path string, attempt string"
+from podium.sources.logs import append_record, read_if_present
+
+COMMIT_SCHEMA = "stage string, path string, attempt string, committed_at bigint"
 
 
 class StageExists(RuntimeError):
@@ -34,12 +36,10 @@ class StageStore:
         return f"{self.root}/commits"
 
     def committed_path(self, stage: str) -> str | None:
-        """Where the committed output of ``stage`` lies, or None."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
-        except AnalysisException:
-            return None
-        rows = log.filter(F.col("stage") == stage).orderBy("attempt").limit(1).collect()
+        """Where the output of ``stage`` that was committed first lies, or None."""
+        log = read_if_present(self.spark, self.commit_log, COMMIT_SCHEMA)
+        first = log.filter(F.col("stage") == stage).orderBy("committed_at", "attempt").limit(1)
+        rows = first.collect()
         return rows[0]["path"] if rows else None
 
     def read(self, stage: str) -> DataFrame | None:
@@ -56,9 +56,9 @@ class StageStore:
             raise StageExists(f"stage {stage!r} is already committed under {self.root}")
         attempt, path = self.attempt_path(stage)
         df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(stage, path, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self.commit_log)
+        append_record(
+            self.spark, self.commit_log, COMMIT_SCHEMA, (stage, path, attempt, time.time_ns())
+        )
         return self.spark.read.parquet(path)
 
     def reuse_or_write(self, stage: str, build) -> DataFrame:

@@ -1,131 +1,102 @@
-"""Result tables written by ``foreachBatch`` exactly once per micro-batch.
+"""Keyed result tables that ``foreachBatch`` keeps current.
+
+A micro-batch appends only the rows it changed, stamped with its number; readers
+take each key's row from the newest batch.  So a batch costs what it changed,
+not what the table holds.  Every ``BATCHES_PER_GENERATION`` batches the current
+rows are copied into a new generation, which readers use alone from then on;
+that bounds the files and old rows a read meets.
 
 A micro-batch can run twice: when a query stops after a batch's output was
-written but before the batch was marked done, the restarted query runs the
-same batch again.  Both tables here keep a commit log with one JSON record per
-finished batch and write each batch's data into a fresh attempt folder first,
-committing it only afterwards.  A batch already in the log is skipped; a
-half-written attempt has no commit and is never read.  Nothing is deleted.
+written but before the batch was marked done, the restarted query runs the same
+batch again.  Of two writes of one batch the earlier counts, row by row, and a
+generation is read only once its copy is complete, so neither a repeat nor a
+half-written folder shows.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batch_id bigint, attempt string"
+from podium.sources.logs import append_record, read_if_present
 
+BATCHES_PER_GENERATION = 100
 
-class CommitLog:
-    """Finished batches, one JSON record each; small enough to read whole."""
+GENERATION_SCHEMA = "generation bigint"
+OWNER_SCHEMA = "query_id string"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/commits"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
-        except AnalysisException:
-            return None
-
-    def load(self) -> dict[int, str]:
-        """Batch id to the attempt committed for it (the first, should one repeat)."""
-        log = self._log()
-        if log is None:
-            return {}
-        firsts = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return {r["batch_id"]: r["attempt"] for r in firsts.collect()}
-
-    def status(self, batch_id: int | None) -> tuple[bool, tuple[int, str] | None]:
-        """Whether ``batch_id`` is committed (never, for ``None``), and the latest
-        committed batch with its first attempt: one aggregate row, however long
-        the log grows."""
-        log = self._log()
-        if log is None:
-            return False, None
-        row = log.agg(
-            F.max(F.col("batch_id") == F.lit(batch_id)).alias("done"),
-            F.min(F.struct((-F.col("batch_id")).alias("neg_batch"), "attempt")).alias("latest"),
-        ).first()
-        latest = row["latest"]
-        if latest is None:
-            return False, None
-        return bool(row["done"]), (-latest["neg_batch"], latest["attempt"])
-
-    def commit(self, batch_id: int, attempt: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self.path)
+
+class ForeignCheckpoint(RuntimeError):
+    """Raised when a query with another checkpoint would write to an existing table."""
 
 
 class UpsertTable:
     """A keyed table whose rows each micro-batch replaces.
 
-    A batch holds the current values of the keys it changed (as a streaming
-    aggregate in update mode emits them).  The new version is the previous one
-    without those keys plus the batch, written as a complete copy, so readers
-    always see a whole version and a replayed batch yields the same version.
+    A batch holds the current values of the keys it changed, as a streaming
+    aggregate in update mode emits them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str,
+                 batches_per_generation: int = BATCHES_PER_GENERATION):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
-        self.log = CommitLog(spark, self.root)
+        self.batches_per_generation = batches_per_generation
+        self.query_id = None
 
-    def _version_path(self, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/versions/batch-{batch_id:012d}-{attempt}"
+    def claim(self, query_id: str) -> None:
+        """Tie the table to one streaming query, for good.
 
-    def _read(self, latest: tuple[int, str] | None) -> DataFrame:
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(*latest))
+        A query's id lives in its checkpoint.  With a new checkpoint the batch
+        numbers start again and the totals begin at nothing, so its rows must
+        not mix with those already here.
+        """
+        if self.query_id == query_id:
+            return
+        owners = read_if_present(self.spark, f"{self.root}/owner", OWNER_SCHEMA)
+        known = owners.agg(F.min("query_id").alias("first"), F.max("query_id").alias("last")).first()
+        if known["first"] is None:
+            append_record(self.spark, f"{self.root}/owner", OWNER_SCHEMA, (query_id,))
+        elif {known["first"], known["last"]} != {query_id}:
+            raise ForeignCheckpoint(
+                f"{self.root} was written by a query with another checkpoint; "
+                "restore that checkpoint or start a new table"
+            )
+        self.query_id = query_id
+
+    def _generation(self) -> int:
+        """The newest complete generation; the first needs no copy to be complete."""
+        log = read_if_present(self.spark, f"{self.root}/generations", GENERATION_SCHEMA)
+        return log.agg(F.max("generation")).first()[0] or 0
+
+    def _path(self, generation: int) -> str:
+        return f"{self.root}/generation-{generation:09d}"
+
+    def _newest(self, generation: int) -> DataFrame:
+        """Each key's newest row with its stamps: ``batch_id, written_at``."""
+        stamped = f"{self.schema}, batch_id bigint, written_at bigint"
+        rows = read_if_present(self.spark, self._path(generation), stamped, "parquet")
+        age = F.struct("batch_id", (-F.col("written_at")).alias("earlier"))
+        values = [c for c in rows.columns if c not in self.key]
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), age).alias("row"))
+        return newest.select(*self.key, "row.*").select(*rows.columns)
 
     def read(self) -> DataFrame:
-        """The latest complete version."""
-        return self._read(self.log.status(None)[1])
+        """One current row per key."""
+        return self._newest(self._generation()).drop("batch_id", "written_at")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        done, latest = self.log.status(batch_id)
-        if done:
-            return
-        changed = batch.persist()
-        merged = self._read(latest).join(changed.select(*self.key), on=self.key, how="left_anti")
-        merged = merged.unionByName(changed.select(*merged.columns))
-        attempt = uuid.uuid4().hex
-        merged.write.mode("errorifexists").parquet(self._version_path(batch_id, attempt))
-        self.log.commit(batch_id, attempt)
-        changed.unpersist()
-
-
-class AppendTables:
-    """Several tables that each micro-batch appends to, committed together."""
-
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schemas = schemas
-        self.log = CommitLog(spark, self.root)
-
-    def _path(self, name: str, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/{name}/batch-{batch_id:012d}-{attempt}"
-
-    def append(self, frames: dict[str, DataFrame], batch_id: int) -> None:
-        if self.log.status(batch_id)[0]:
-            return
-        attempt = uuid.uuid4().hex
-        for name, frame in frames.items():
-            frame.write.mode("errorifexists").parquet(self._path(name, batch_id, attempt))
-        self.log.commit(batch_id, attempt)
-
-    def read(self, name: str) -> DataFrame:
-        paths = [self._path(name, b, a) for b, a in sorted(self.log.load().items())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+        generation = self._generation()
+        due = batch_id // self.batches_per_generation
+        if due > generation:
+            self._newest(generation).write.mode("append").parquet(self._path(due))
+            append_record(self.spark, f"{self.root}/generations", GENERATION_SCHEMA, (due,))
+            generation = due
+        batch.withColumns({
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "written_at": F.lit(time.time_ns()).cast("bigint"),
+        }).write.mode("append").parquet(self._path(generation))

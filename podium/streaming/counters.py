@@ -9,6 +9,8 @@ holds only awards that count.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,13 +28,21 @@ PROFILES_SCHEMA = ", ".join(f"{c} bigint" for c in PROFILE_COLUMNS)
 
 def _start(frame: DataFrame, table: UpsertTable, checkpoint: str, available_now: bool,
            name: str) -> StreamingQuery:
-    writer = frame.writeStream.outputMode("update").foreachBatch(table.upsert).option(
+    started = Future()  # the query's id, known only once it runs
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.claim(started.result())
+        table.upsert(batch, batch_id)
+
+    writer = frame.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     ).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
-    return writer.start()
+    query = writer.start()
+    started.set_result(query.id)
+    return query
 
 
 def distinct_scoring_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:

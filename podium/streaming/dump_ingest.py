@@ -1,51 +1,59 @@
 """Streaming ingest of raw dump lines into typed tables and a quarantine.
 
-Lines are stateless to parse, so each micro-batch is split and parsed with the
-same expressions as the batch loaders and appended to the ``users``,
-``posts``, ``awards`` and ``quarantine`` tables, all four committed together.
+Lines are stateless to parse, so the stream is split and parsed with the same
+expressions as the batch loaders and written once by Spark's own file sink,
+whose log makes restarts neither skip nor repeat a line.  One folder holds all
+tables, partitioned by ``table``: ``users``, ``posts``, ``awards``,
+``quarantine``, and ``blank_lines`` for lines that hold no record at all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.sources import dumps
-from podium.streaming.batch_tables import AppendTables
 
-INGEST_SCHEMAS = {
-    "users": "line_id bigint, record_no int, user_id bigint, reputation bigint, "
-             "up_votes bigint, down_votes bigint",
-    "posts": "line_id bigint, record_no int, owner_user_id bigint",
-    "awards": "line_id bigint, record_no int, user_id bigint, name string",
-    "quarantine": "line_id bigint, record_no int, dump string, record string, reason string",
-}
+RECORD_SCHEMA = (
+    "line_id bigint, dump string, record_no int, record string, user_id bigint, "
+    "reputation bigint, up_votes bigint, down_votes bigint, owner_user_id bigint, "
+    "name string, reason string, table string"
+)
 
 
-def ingest_tables(spark: SparkSession, root: str) -> AppendTables:
-    return AppendTables(spark, root, INGEST_SCHEMAS)
+class IngestTables:
+    """The tables that an ingest stream keeps under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.records = spark.read.schema(RECORD_SCHEMA).parquet(root)
+
+    def read(self, name: str) -> DataFrame:
+        columns = dumps.TABLE_COLUMNS[name]
+        return self.records.filter(F.col("table") == name).select(*columns)
+
+
+def ingest_tables(spark: SparkSession, root: str) -> IngestTables:
+    return IngestTables(spark, root)
 
 
 def start_dump_ingest(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append every micro-batch of dump lines, parsed, to the tables at ``output``."""
-    tables = ingest_tables(lines.sparkSession, output)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = dumps.parse_records(dumps.split_records(batch)).persist()
-        tables.append(
-            {
-                "users": dumps.users_from(parsed),
-                "posts": dumps.posts_from(parsed),
-                "awards": dumps.awards_from(parsed),
-                "quarantine": dumps.rejects_from(parsed),
-            },
-            batch_id,
-        )
-        parsed.unpersist()
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    """Append dump lines, parsed, to the tables at ``output`` as they arrive."""
+    parsed = dumps.parse_records(dumps.split_records(lines, keep_blank_lines=True))
+    dump, rejected = F.col("dump"), F.col("reason").isNotNull()
+    table = (
+        F.when(F.col("record_no").isNull(), "blank_lines")
+        .when(rejected, "quarantine")
+        .when(dump == dumps.USERS, "users")
+        .when(dump == dumps.POSTS, "posts")
+        .otherwise("awards")
+    )
+    records = parsed.withColumns({"record": F.when(rejected, F.col("record")), "table": table})
+    writer = records.writeStream.format("parquet").partitionBy("table").option(
+        "path", output
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
@@ -55,7 +63,5 @@ def start_dump_ingest(
 def ingested_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per dump counts of what the ingest tables hold."""
     tables = ingest_tables(spark, output)
-    return dumps.counts_of_tables(
-        tables.read("users"), tables.read("posts"), tables.read("awards"),
-        tables.read("quarantine"),
-    )
+    written = {name: tables.read(name) for name in dumps.TABLE_COLUMNS}
+    return dumps.counts_of_tables(written, tables.records)

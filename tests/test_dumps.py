@@ -89,3 +89,31 @@ def test_first_record_per_user_wins(spark):
     df = spark.createDataFrame(rows, dumps.LINE_SCHEMA)
     got = {r.user_id: r.reputation for r in dumps.first_user_rows(dumps.load_member_dump(df)).collect()}
     assert got == {7: 1, 8: 3}
+
+
+def test_text_dump_is_read_in_splits_in_file_order(spark, tmp_path):
+    # Made-up users; the empty lines and the repeated id test the order of lines.
+    text = ["<users>", "", ""] + [
+        f'  <row Id="{i % 500}" Reputation="{i}" UpVotes="0" DownVotes="0" />\r' for i in range(2000)
+    ] + ["", "</users>"]
+    path = tmp_path / "Users.xml"
+    path.write_bytes("\n".join(text).encode())
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = dumps.read_dump_text(spark, str(path), "Users")
+        assert df.rdd.getNumPartitions() > 4
+        assert [r.line for r in df.orderBy("line_id").collect()] == text
+        assert df.select("line_id").distinct().count() == len(text)
+        firsts = dumps.first_user_rows(dumps.load_member_dump(df)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert {r.user_id: r.reputation for r in firsts} == {i: i for i in range(500)}
+
+
+def test_ingest_reports_a_dump_of_blank_lines(spark, tmp_path):
+    df = lines(spark).unionByName(spark.createDataFrame([(90, "Votes", " ")], dumps.LINE_SCHEMA))
+    counts = dumps.counts_of_tables(dumps.ingest(df, str(tmp_path / "out")), df).collect()
+    got = {r.dump: tuple(r)[1:] for r in counts}
+    direct = dumps.ingest_counts(dumps.parse_records(dumps.split_records(df))).collect()
+    assert got == {r.dump: tuple(r)[1:] for r in direct} | {"Votes": (0, 0, 0, 0)}

@@ -4,7 +4,8 @@ import pytest
 
 from podium.operators import badges, features, posts, profiles, two_means
 from podium.operators.sampling import Seeds
-from podium.sources.stages import StageExists, StageStore
+from podium.sources.logs import append_record
+from podium.sources.stages import COMMIT_SCHEMA, StageExists, StageStore
 from podium.tables import members_from
 
 # Made-up community for the test: badge names are invented.
@@ -96,13 +97,22 @@ def test_stage_store_reuses_committed_and_redoes_partial(spark, tmp_path):
     assert store.reuse_or_write("counts", lambda: spark.range(9)).count() == first.count() == 3
 
 
+def test_first_commit_of_a_stage_stays_its_output(spark, tmp_path):
+    root = str(tmp_path / "stages")
+    for late, attempt in ((2, "a"), (1, "b")):  # two runs that overlapped
+        spark.range(late).write.parquet(f"{root}/{attempt}")
+        append_record(spark, f"{root}/commits", COMMIT_SCHEMA, ("s", f"{root}/{attempt}", attempt, late))
+    assert StageStore(spark, root).read("s").count() == 1
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_catalogue_is_broadcast_and_no_python_runs(spark, community):
+def test_catalogue_is_broadcast_and_no_python_runs(spark, community, tmp_path):
     _, _, awards_df, catalog = community
-    plan = _plan(badges.badge_tier_counts(awards_df, catalog))
+    catalog.write.parquet(str(tmp_path / "catalog"))  # files tell Spark the size
+    plan = _plan(badges.badge_tier_counts(awards_df, spark.read.parquet(str(tmp_path / "catalog"))))
     assert "BroadcastHashJoin" in plan
     assert "Python" not in plan
 

@@ -1,11 +1,13 @@
 """Streaming counters and ingest: repeats across batches, restarts, same result
 as the batch jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import badges
 from podium.sources import dumps
 from podium.streaming import counters, dump_ingest
+from podium.streaming.batch_tables import ForeignCheckpoint, UpsertTable
 
 CATALOG = [(1, "Starter", 0, 1), (2, "Asker", 0, 2), (3, "Oracle", 0, 3), (4, "Helper", 1, 1),
            (5, "Guide", 1, 2), (6, "Sage", 1, 3), (7, "Drifter", 0, -1), (8, "Starter", 1, 2)]
@@ -60,14 +62,16 @@ def test_dump_ingest_writes_each_piece_once(spark, tmp_path):
             (2, "Users", "<users>"),
             (3, "Posts", '<row Id="5" OwnerUserId="1" /><row Id="6" />'),
             (4, "Badges", '<row Id="9" UserId="1" Name="Starter" />'),
-            (5, "Badges", '<row Id="9" Name="Starter" />')]
+            (5, "Badges", '<row Id="9" Name="Starter" />'),
+            (6, "Votes", "  ")]
     batches = [[r] for r in rows]
     _run_in_batches(spark, tmp_path, batches, dumps.LINE_SCHEMA,
                     lambda s: dump_ingest.start_dump_ingest(s, str(tmp_path / "tables"),
                                                              str(tmp_path / "checkpoint")))
     got = {r.dump: tuple(r)[1:] for r in dump_ingest.ingested_counts(
         spark, str(tmp_path / "tables")).collect()}
-    assert got == {"Users": (2, 1, 1, 0), "Posts": (2, 2, 0, 0), "Badges": (2, 1, 0, 1)}
+    assert got == {"Users": (2, 1, 1, 0), "Posts": (2, 2, 0, 0), "Badges": (2, 1, 0, 1),
+                   "Votes": (0, 0, 0, 0)}
     tables = dump_ingest.ingest_tables(spark, str(tmp_path / "tables"))
     assert tables.read("posts").count() == 2
     assert tables.read("quarantine").filter(F.col("reason") == "not_a_row").count() == 1
@@ -80,3 +84,70 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     table.upsert(spark.createDataFrame([(5, 9)], "user_id bigint, post_count bigint"), 0)
     table.upsert(spark.createDataFrame([(6, 1)], "user_id bigint, post_count bigint"), 1)
     assert sorted(map(tuple, table.read().collect())) == [(5, 2), (6, 1)]
+
+
+def test_a_batch_writes_only_the_rows_it_changed(spark, tmp_path):
+    root = tmp_path / "table"
+    table = UpsertTable(spark, str(root), ["user_id"], counters.POST_COUNTS_SCHEMA,
+                        batches_per_generation=3)
+    expected = {}
+    for batch_id in range(8):
+        rows = [(batch_id, 1), (0, batch_id)] if batch_id else [(k, 0) for k in range(50)]
+        expected.update(rows)
+        table.upsert(spark.createDataFrame(rows, counters.POST_COUNTS_SCHEMA), batch_id)
+        assert dict(map(tuple, table.read().collect())) == expected
+    # Batches 3 and 6 each begin with a copy of the 50 current rows.
+    sizes = [spark.read.parquet(str(p)).count() for p in sorted(root.glob("generation-*"))]
+    assert sizes == [50 + 2 + 2, 50 + 3 * 2, 50 + 2 * 2]
+
+
+def test_half_written_generation_is_not_read(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "table"), ["user_id"], counters.POST_COUNTS_SCHEMA,
+                        batches_per_generation=1)
+    table.upsert(spark.createDataFrame([(1, 1), (2, 1)], counters.POST_COUNTS_SCHEMA), 0)
+    part = table._newest(0).filter("user_id = 1")
+    part.write.parquet(table._path(1))  # stopped while copying
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 1)]
+    table.upsert(spark.createDataFrame([(1, 5)], counters.POST_COUNTS_SCHEMA), 1)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 1)]
+
+
+def test_new_checkpoint_on_an_old_table_is_refused(spark, tmp_path):
+    schema = "post_id bigint, owner_user_id bigint"
+    spark.createDataFrame([(1, 5), (2, 5)], schema).write.parquet(str(tmp_path / "feed"))
+
+    def run(checkpoint):
+        source = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
+        counters.start_post_counts(source, str(tmp_path / "table"),
+                                   str(tmp_path / checkpoint)).awaitTermination()
+
+    run("first")
+    with pytest.raises(Exception, match=ForeignCheckpoint.__name__):
+        run("second")
+    got = counters.post_counts_table(spark, str(tmp_path / "table")).read()
+    assert list(map(tuple, got.collect())) == [(5, 2)]
+
+
+def test_profiles_count_copies_across_batches_once(spark, tmp_path):
+    # Made-up members, posts and awards; the second batch repeats rows of the first.
+    catalog = spark.createDataFrame(CATALOG, CATALOG_SCHEMA)
+    feeds = {
+        "members": ("user_id bigint, reputation bigint, up_votes bigint, down_votes bigint",
+                    [[(1, 90, 4, 1), (2, 5, 0, 0)], [(1, 90, 4, 1)]]),
+        "posts": ("post_id bigint, owner_user_id bigint", [[(1, 1)], [(2, 1), (3, 2)]]),
+        "awards": (AWARD_SCHEMA, [[(1, 1, "Sage")], [(1, 1, "Sage"), (2, 1, "Asker")]]),
+    }
+    for phase in (0, 1):
+        sources = {}
+        for name, (schema, batches) in feeds.items():
+            spark.createDataFrame(batches[phase], schema).write.parquet(
+                str(tmp_path / name / f"p{phase}"))
+            sources[name] = spark.readStream.schema(schema).parquet(str(tmp_path / name / "*"))
+        counters.start_profiles(
+            sources["members"], sources["posts"], sources["awards"], catalog,
+            str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    got = counters.profiles_table(spark, str(tmp_path / "table")).read().collect()
+    assert [r.asDict() for r in got] == [{
+        "user_id": 1, "reputation": 90, "up_votes": 4, "down_votes": 1, "q_bronze": 0,
+        "q_silver": 1, "q_gold": 0, "a_bronze": 0, "a_silver": 0, "a_gold": 1, "post_count": 2,
+        "post_ratio": 45}]
