@@ -29,6 +29,8 @@ _P1, _P2, _P3, _P4, _P5 = (np.uint64(p) for p in (
     9650029242287828579, 2870177450012600261))  # the primes of XXH64
 #: Fingerprints of one bucket that are compared pair by pair; larger buckets look up changed bits.
 PAIRWISE = 64
+#: Text fingerprinted at once; working arrays take some fifty times as much.
+SLICE_BYTES = 1 << 19
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -40,7 +42,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     count each time.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, most_bytes=SLICE_BYTES):
             prints = text_fingerprints(rows.column("text"), shingle)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(prints.view(np.int64))],
                                              names=["doc_id", "fingerprint"])
@@ -61,9 +63,11 @@ def text_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     out = np.zeros(len(counts), np.uint64)
     some = np.flatnonzero(spans)
     if len(some):
-        bits = np.unpackbits(digests.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, bounds[some], axis=0, dtype=np.int32)
-        majority = np.packbits(2 * ones > spans[some][:, None], axis=1, bitorder="little")
+        majority = np.empty((len(some), 8), np.uint8)
+        for k, byte in enumerate(digests.view(np.uint8).reshape(-1, 8).T):  # one at a time: bits take much room
+            bits = np.unpackbits(byte[:, None], axis=1, bitorder="little")
+            ones = np.add.reduceat(bits, bounds[some], axis=0, dtype=np.int32)
+            majority[:, k] = np.packbits(2 * ones > spans[some][:, None], axis=1, bitorder="little")[:, 0]
         out[some] = majority.view("<u8").ravel()
     return out
 
