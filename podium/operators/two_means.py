@@ -74,10 +74,6 @@ class State:
         tie = self.tie_cluster if self.tie_cluster is not None else 2
         return F.when(d1 < d2, F.lit(1)).when(d2 < d1, F.lit(2)).otherwise(F.lit(tie))
 
-    def to_row(self) -> dict:
-        return {"centre_1": self.centre_1, "centre_2": self.centre_2,
-                "tie_cluster": self.tie_cluster}
-
 
 def initial_state(seeds: Seeds) -> State:
     """Round 0: nearer seed, ties going to cluster 2."""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.badges import COUNTER_COLUMNS
 from podium.operators.profiles import PROFILE_COLUMNS
+from podium.sources.sinks import read_text_lines
 
 BADGE_COUNTS_QUOTED = (
     '(UserId="%d",Questions={Bronze="%d" Silver="%d" Gold="%d"} '
@@ -134,20 +135,16 @@ def parse_profiles(lines: DataFrame) -> DataFrame:
     return typed.filter(F.greatest(*[F.col(c).isNull() for c in PROFILE_COLUMNS]) == F.lit(False))
 
 
-def _read_lines(spark, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def read_badge_counts(spark, path: str) -> DataFrame:
     """Load saved badge-count text (any spelling) from a file or folder."""
-    return parse_badge_counts(_read_lines(spark, path))
+    return parse_badge_counts(read_text_lines(spark, path))
 
 
 def read_post_counts(spark, path: str) -> DataFrame:
     """Load saved post-count text from a file or folder."""
-    return parse_post_counts(_read_lines(spark, path))
+    return parse_post_counts(read_text_lines(spark, path))
 
 
 def read_profiles(spark, path: str) -> DataFrame:
     """Load saved profile text from a file or folder."""
-    return parse_profiles(_read_lines(spark, path))
+    return parse_profiles(read_text_lines(spark, path))

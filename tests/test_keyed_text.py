@@ -1,6 +1,8 @@
 """Keyed text layouts: exact spellings and round trips through text folders."""
 
-from podium.sources import catalog_text, keyed_text
+import pytest
+
+from podium.sources import catalog_text, keyed_text, sinks
 
 COUNTS = [(1, 3, 1, 0, 1, 0, 0), (3, 1, 0, 0, 0, 0, 0), (-1, 0, 0, 0, 1, 0, 0)]
 COUNT_SCHEMA = ("user_id bigint, q_bronze bigint, q_silver bigint, q_gold bigint, "
@@ -67,3 +69,13 @@ def test_catalog_text_last_entry_wins(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in catalog_text.read_catalog_text(spark, str(path)).collect())
     assert got == [(2, "Helper", 1, 2), (3, "Starter", 0, 3), (4, "Drifter", 0, -1)]
+
+
+def test_carriage_returns_survive_and_line_feeds_are_refused(spark, tmp_path):
+    # Made-up badge names with stray control characters.
+    names = spark.createDataFrame([("Lamp\rlighter",), ("Plain\r",)], "line string")
+    back = sinks.write_text_lines(names, str(tmp_path / "kept"))
+    assert sorted(r.line for r in back.collect()) == ["Lamp\rlighter", "Plain\r"]
+    with pytest.raises(Exception, match="line feed"):
+        sinks.write_text_lines(spark.createDataFrame([("two\nlines",)], "line string"),
+                               str(tmp_path / "refused"))
