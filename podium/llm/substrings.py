@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,11 @@ RANGES = 128
 #: An anchor found in this share of all slices is spread by its windows instead of its leading bytes.
 HOT_SHARE = 0.2
 SAMPLE = 20_000
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 8 << 20
+#: Text whose documents' spans are merged together.
+GROUP_BYTES = 64 << 20
+#: Spans a task gathers before it sends them on.
+_SPANS = 1 << 20
 _SLICE = 4 << 20
 _PIECE = 1 << 23
 _WINDOW = LENGTH - GRAM + 1
@@ -86,15 +92,16 @@ def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
             places, times = np.unique(pairs.astype(np.int64), return_counts=True)
             places = 2 * places + (times > 1)
             cuts = np.searchsorted(places, 2 * width * np.arange(RANGES + 1))
-            parts = [(places[a:b] - 2 * width * k).astype(np.uint32).tobytes() for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            parts = [_squeezed(np.diff(places[a:b], prepend=2 * width * k).astype(np.uint32))
+                     for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES)), pa.array(parts, pa.binary())],
                                              names=["range", "places"])
 
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, slices_ = {}, {}
         for batch in batches:
-            for k, part in zip(batch.column("range").to_pylist(), batch.column("places")):
-                places = np.frombuffer(part.as_buffer(), np.uint32)
+            for k, part in zip(batch.column("range").to_pylist(), batch.column("places").to_pylist()):
+                places = np.cumsum(_restored(part, np.uint32), dtype=np.uint32)
                 count = held.setdefault(k, np.zeros(width, np.uint32))
                 count[places >> 1] += 1 + ((places & 1) << 24)
                 slices_[k] = slices_.get(k, 0) + 1
@@ -129,12 +136,14 @@ def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
-    """``(doc_id, begin, end)``: bytes of a document covered by windows that also start in a smaller ``doc_id``.
+    """``(doc_id, begin, end)``: where the bytes covered by windows that also start in a smaller ``doc_id`` lie.
 
-    ``text_size`` is the bytes of all texts; it sets the number of buckets.
-    Spans may touch and overlap.
+    One row a document that has any, with the bounds of its spans in order;
+    they neither touch nor overlap.  ``text_size`` is the bytes of all texts;
+    it sets the number of buckets.
     """
     buckets = max(64, text_size // BUCKET_BYTES)
+    groups = max(64, text_size // GROUP_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast((*_repeated_anchors(docs), _splitters(docs, buckets)))
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,21 +175,19 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
             least = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             copy = order[doc[order] > least]
             begin = first - offsets[text]
-            yield _covered(doc[copy], begin[copy], begin[copy] + count[copy] + LENGTH - 1)
+            yield _covered(_merged(doc[copy], begin[copy], begin[copy] + count[copy] + LENGTH - 1))
             order = order[doc[order] == least]
             order = order[np.lexsort((eight[first[order] + LENGTH // 2].byteswap(), bucket[order]))]
             cuts = np.append(np.flatnonzero(np.diff(bucket[order], prepend=-1)), len(order))
             for k in range(0, len(cuts) - 1, 64):
                 yield _packed(bucket, doc, begin, count, data, first, order, cuts[k: k + 65])
 
-    def sorted_(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, bucket = [], None
         for batch in batches:
             for row in batch.to_pylist():
                 if row["bucket"] < 0:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.frombuffer(row[k], np.int64)) for k in ("doc", "begin", "size")],
-                        names=["doc_id", "begin", "end"])
+                    yield _restored(row["doc"], np.int64).reshape(3, -1)
                     continue
                 if row["bucket"] != bucket and held:
                     yield _matches(held)
@@ -190,11 +197,60 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
         if held:
             yield _matches(held)
 
+    def sorted_(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for spans in matched(batches):
+            held.append(spans)
+            size += spans.shape[1]
+            if size > _SPANS:
+                yield _grouped(held, groups)
+                held, size = [], 0
+        if size:
+            yield _grouped(held, groups)
+
     packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         suffixes, "bucket long, doc binary, begin binary, size binary, bytes binary")
     route = F.when(F.col("bucket") < 0, F.xxhash64("doc")).otherwise(F.col("bucket"))
     return (packed.repartition(route).sortWithinPartitions("bucket")
-            .mapInArrow(sorted_, "doc_id long, begin long, end long"))
+            .mapInArrow(sorted_, "part long, spans binary")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(_by_document, "doc_id long, begin array<long>, end array<long>"))
+
+
+def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Spans by document and place, those that touch or overlap made one: rows of documents, begins and ends."""
+    order = np.lexsort((begin, doc))
+    doc, begin, end = doc[order], begin[order], end[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = doc[1:] != doc[:-1]
+    base = np.cumsum(new) << 32  # keeps the documents apart; a text is shorter
+    reach = np.maximum.accumulate(base + end)
+    new[1:] |= (base + begin)[1:] > reach[:-1]
+    opens = np.flatnonzero(new)
+    last = np.append(opens[1:], len(doc))[: len(opens)] - 1
+    return np.stack([doc[opens], begin[opens], (reach - base)[last]])
+
+
+def _grouped(spans: list[np.ndarray], groups: int) -> pa.RecordBatch:
+    """One row for each group of documents with their spans."""
+    spans = _merged(*np.concatenate(spans, axis=1))
+    group = (mixed(spans[0].view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    opens = np.flatnonzero(np.diff(group[order], prepend=-1))
+    parts = [_squeezed(spans[:, some].ravel()) for some in np.split(order, opens[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(group[order][opens]), pa.array(parts, pa.binary())], names=["part", "spans"])
+
+
+def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the spans of each document; rows come sorted by ``part``."""
+    rows = ((row["part"], row["spans"]) for batch in batches for row in batch.to_pylist())
+    for _, part in groupby(rows, key=itemgetter(0)):
+        doc, begin, end = _merged(*np.concatenate([_restored(spans, np.int64).reshape(3, -1) for _, spans in part], axis=1))
+        opens = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
+        bounds = pa.array(np.append(opens, len(doc)), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[opens]), *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (begin, end))],
+            names=["doc_id", "begin", "end"])
 
 
 def _content(eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -205,10 +261,11 @@ def _content(eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return digest
 
 
-def _covered(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    some = 1 if len(doc) else 0
-    parts = [pa.array([x.astype(np.int64).tobytes()][:some], pa.binary()) for x in (doc, begin, end)]
-    return pa.RecordBatch.from_arrays([pa.array([-1][:some], pa.int64()), *parts, pa.array([b""][:some], pa.binary())],
+def _covered(spans: np.ndarray) -> pa.RecordBatch:
+    """Spans known to be covered, as a row for the exchange."""
+    some = spans.shape[1] > 0
+    columns = [pa.array([-1][:some], pa.int64()), pa.array([_squeezed(spans.ravel())][:some], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns + [pa.array([b""][:some], pa.binary())] * 3,
                                       names=["bucket", "doc", "begin", "size", "bytes"])
 
 
@@ -218,12 +275,14 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _squeezed(values: np.ndarray) -> bytes:
-    """Compressed bytes behind their original length."""
-    return len(values.tobytes()).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers behind their length: all their first bytes, then all their second bytes and so on."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _restored(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), kind)
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _packed(bucket, doc, begin, count, data, first, order, cuts) -> pa.RecordBatch:
@@ -240,7 +299,7 @@ def _packed(bucket, doc, begin, count, data, first, order, cuts) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), types)], names=list(columns))
 
 
-def _matches(rows: list[dict]) -> pa.RecordBatch:
+def _matches(rows: list[dict]) -> np.ndarray:
     """Sort a bucket's suffixes and return what windows with an equal in a smaller document cover."""
     doc, begin, size, text = (np.concatenate([_restored(row[name], kind) for row in rows]) for name, kind in (
         ("doc", np.int64), ("begin", np.int64), ("size", np.uint8), ("bytes", np.uint8)))
@@ -260,9 +319,7 @@ def _matches(rows: list[dict]) -> pa.RecordBatch:
     new[1:] = (np.diff(hit) != 1) | (np.diff(block[hit]) != 0)
     opens = np.flatnonzero(new)
     last = hit[np.append(opens[1:], len(hit)) - 1] if len(hit) else hit
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc[block[hit[opens]]]), pa.array(start[hit[opens]]), pa.array(start[last] + LENGTH)],
-        names=["doc_id", "begin", "end"])
+    return np.stack([doc[block[hit[opens]]], start[hit[opens]], start[last] + LENGTH])
 
 
 def multikey_sorted(eight: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,9 +350,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     returned whole; equal rows stay alike, as neither has the smaller id.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    spans = settled(spans.select("doc_id", F.col("spans.begin").alias("begin"), F.col("spans.end").alias("end")), "spans")
+    spans = settled(repeated_spans(docs, size), "spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, most_bytes=_SLICE):
