@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from podium import tables
 from podium.operators import badges, features, profiles, two_means
 from podium.plans import community
+from podium.plans.community_sql import BUILD_PROFILES_SQL
 from podium.session import new_run_dir
-from podium.sources import sinks
+from podium.sources import sinks, versions
 
 PROFILE_DROPOUTS_SQL = """
 WITH entries AS (
@@ -31,6 +32,18 @@ SELECT * FROM (
 WHERE NOT (in_members AND has_post AND has_scoring_award)
 """
 
+REFRESH_PROFILES_SQL = f"""
+WITH saved AS ({BUILD_PROFILES_SQL}), fresh AS (
+    WITH members AS (SELECT * FROM members_later), awards AS (SELECT * FROM awards_later)
+    SELECT * FROM ({BUILD_PROFILES_SQL})
+)
+SELECT user_id, CASE WHEN user_id NOT IN (SELECT user_id FROM saved) THEN 'added' ELSE 'changed' END AS change,
+       fresh.* EXCLUDE (user_id)
+FROM (SELECT * FROM fresh EXCEPT SELECT * FROM saved) AS fresh
+UNION ALL BY NAME
+SELECT user_id, 'removed' AS change FROM saved WHERE user_id NOT IN (SELECT user_id FROM fresh)
+"""
+
 
 def profile_dropouts(spark: SparkSession, folder: str) -> DataFrame:
     """Every user without a profile, and which of account, post and scoring award they have."""
@@ -80,3 +93,36 @@ def label_with_saved_centres(spark: SparkSession, folder: str) -> DataFrame:
     return features.user_features(later_profiles(spark, folder)).select(
         "user_id", "score", F.when(first, 1).otherwise(2).alias("cluster"),
         F.when(first, centres[1]["label"]).otherwise(centres[2]["label"]).alias("label"))
+
+
+def update_profiles(fresh: DataFrame, root: str) -> DataFrame:
+    """Replace the profiles saved under ``root`` by ``fresh``; return the users whose profile differs.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the other columns hold
+    the new profile, nulls if it was removed.  The list is written before the
+    new profiles are published: a run that stops can be repeated, and a run
+    after a complete one returns no rows.
+    """
+    spark = fresh.sparkSession
+    path = versions.stage_version(fresh, root)
+    fresh = spark.read.parquet(path)
+    saved = versions.read_newest(spark, root)
+    if saved is None:
+        saved = fresh.limit(0)
+    columns = [c for c in fresh.columns if c != "user_id"]
+    pairs = saved.select("user_id", F.struct(*columns).alias("old")).join(
+        fresh.select("user_id", F.struct(*columns).alias("new")), "user_id", "full")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    changes = sinks.write_table(
+        pairs.select("user_id", change.alias("change"), "new.*").where("change is not null"),
+        new_run_dir(spark, "profile-changes"))
+    versions.publish(spark, root, path)
+    return changes
+
+
+def refresh_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the profiles of the first export, bring them up to date with the later one and list what changed."""
+    root = new_run_dir(spark, "saved-profiles")
+    update_profiles(community.profile_frame(spark, folder), root)
+    return update_profiles(later_profiles(spark, folder), root)

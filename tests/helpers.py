@@ -6,7 +6,7 @@ import decimal
 
 import duckdb
 
-TABLES = ["members", "forum_posts", "awards", "award_catalog", "dump_lines"]
+TABLES = ["members", "forum_posts", "awards", "award_catalog", "dump_lines", "members_later", "awards_later"]
 
 
 def duck(folder: str):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from podium.plans import community, dump_reports, snapshots
+from podium.sources import versions
 from tests.conftest import data_dir
 from tests.helpers import assert_matches_sql, duck
 
@@ -21,6 +22,26 @@ def test_dropouts_match_sql(spark, name):
     assert_matches_sql(snapshots.profile_dropouts(spark, path), duck(path), snapshots.PROFILE_DROPOUTS_SQL)
 
 
+@pytest.mark.parametrize("name", [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_dir(), f))])
+def test_refreshed_profiles_match_sql(spark, name):
+    path = os.path.join(data_dir(), name)
+    assert_matches_sql(snapshots.refresh_profiles(spark, path), duck(path), snapshots.REFRESH_PROFILES_SQL)
+
+
+def test_refresh_lists_each_change_once(spark, tmp_path):
+    def profiles(*rows):
+        return spark.createDataFrame(rows, "user_id long, reputation long, post_count long")
+
+    root = str(tmp_path / "saved")
+    update = lambda df: {tuple(r) for r in snapshots.update_profiles(df, root).collect()}
+    assert update(profiles((1, 5, 1), (2, 6, 1), (3, 7, 1))) == {
+        (1, "added", 5, 1), (2, "added", 6, 1), (3, "added", 7, 1)}
+    later = profiles((1, 5, 1), (2, 6, 9), (4, 8, 1))
+    assert update(later) == {(2, "changed", 6, 9), (3, "removed", None, None), (4, "added", 8, 1)}
+    assert update(later) == set()
+    assert {tuple(r) for r in versions.read_newest(spark, root).collect()} == {(1, 5, 1), (2, 6, 9), (4, 8, 1)}
+
+
 def test_drift_adds_up_to_both_exports(spark, folder):
     rows = snapshots.segment_drift(spark, folder).collect()
     before, after = Counter(), Counter()
