@@ -79,9 +79,6 @@ def _single_spaced(texts: pa.Array) -> pa.Array:
     np.add.at(keep, words.starts, 1)
     np.add.at(keep, words.ends, -1)
     inside = np.cumsum(keep)[:-1] > 0
-    room = np.diff(words.starts, append=0) - (words.ends - words.starts)
-    if len(room) and (room[:-1] == 1).all():
-        return texts
     lengths = words.ends - words.starts + 1
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     data = np.full(offsets[-1], 32, np.uint8)

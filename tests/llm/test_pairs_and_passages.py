@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -60,6 +61,11 @@ def test_near_duplicate_groups_equal_all_pairs(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+@pytest.mark.parametrize("text", ["a b\nc d e", "a\tb\tc\td", " a b c d\n", "a b c d", "\n", ""])
+def test_fingerprint_of_a_text_alone(text):
+    assert simhash.text_fingerprints(pa.array([text]), 3).tolist() == [plain_fingerprint(text)]
+
+
 def test_large_buckets_lose_no_link(spark):
     centre = 0x0F0F3C3C5A5A9696
     prints = {centre ^ (1 << a) ^ (1 << b) for a in range(0, 64, 3) for b in range(a, 64, 5)} | {centre}
