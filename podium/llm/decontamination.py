@@ -1,10 +1,10 @@
 """Benchmark decontamination: short test items found inside long documents.
 
-A MinHash signature compares sets of similar size only, so items are split into
-size classes and documents into overlapping windows sized for each class.  An
-item and a document meet if one of the item's minimum shingles is the minimum
-of a window as well; pairs that meet are verified by the share of the item's
-shingles that the whole document contains.
+A document that holds most of an item's shingles cannot miss all of a few more
+than the rest.  So an item and a document meet if the document holds one of that
+many shingles of the item, the rarest ones; pairs that meet are verified by the
+share of the item's shingles that the whole document contains.  No item is too
+short, and no pair is left to chance.
 """
 
 from __future__ import annotations
@@ -17,30 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
-from podium.llm.words import mixed, slices, split_words
+from podium.llm.words import slices, split_words
 
 SHINGLE = 5
 CONTAINED = 0.8
-HASHES = 24
-#: Shingles of windows are first looked up in a filter of the items' shingles, of so many bits at most.
+#: Shingles of documents are first looked up in a filter of the items' shingles, of so many bits at most.
 FILTER_BITS = 1 << 27
 
 
-def _signatures(digests: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The minimum of each range of shingles under every hash, one row a range."""
-    out = np.empty((len(begins), HASHES), np.uint64)
-    cuts = np.stack([begins, ends], axis=1).ravel()
-    for k in range(HASHES):
-        values = np.append(mixed(digests ^ np.uint64(0xA0761D6478BD642F * (k + 1) % 2 ** 64)), np.uint64(2 ** 64 - 1))
-        out[:, k] = np.minimum.reduceat(values, cuts)[::2]
-    return out
-
-
-def _size_class(shingles: np.ndarray) -> np.ndarray:
-    """Items of 1 to 16 shingles are in class 4, up to 32 in class 5, and so on."""
-    return np.maximum(np.ceil(np.log2(np.maximum(shingles, 1))), 4).astype(np.int32)
-
-
 def _item_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         words = split_words(rows.column("text"), lower=True)
@@ -49,10 +33,8 @@ def _item_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.flatnonzero(np.diff(bounds))
         if len(full):
             different = [np.unique(digests[bounds[k]: bounds[k + 1]]).view(np.int64) for k in full]
-            minima = _signatures(digests, bounds[full], bounds[full + 1]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("item_id").take(pa.array(full)), pa.array(_size_class(np.array([len(x) for x in different]))),
-                 pa.array(list(minima)), pa.array(different)], names=["item_id", "size_class", "minima", "shingles"])
+            yield pa.RecordBatch.from_arrays([rows.column("item_id").take(pa.array(full)), pa.array(different)],
+                                             names=["item_id", "shingles"])
 
 
 def _shingle_filter(items: DataFrame) -> np.ndarray:
@@ -78,58 +60,39 @@ def leaked_items(docs: DataFrame, items: DataFrame, contained: float = CONTAINED
     spark = docs.sparkSession
     kind, item_kind = (df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (items, "item_id")))
     items = settled(items.select("item_id", "text").mapInArrow(
-        _item_rows, f"item_id {item_kind}, size_class int, minima array<long>, shingles array<long>"), "items")
-    classes = [row[0] for row in items.select("size_class").distinct().collect()]
-    if not classes:
+        _item_rows, f"item_id {item_kind}, shingles array<long>").withColumn("item", F.monotonically_increasing_id()), "items")
+    if items.isEmpty():
         return spark.createDataFrame([], f"doc_id {kind}, item_id {item_kind}, containment double")
     known = spark.sparkContext.broadcast(_shingle_filter(items))
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents that share shingles with items: those shingles, and the minima of the windows around them."""
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different shingles that documents share with items, for documents that share any."""
         bits = known.value
         for rows in slices(batches):
             words = split_words(rows.column("text"), lower=True)
             at, digests = words.shingles(SHINGLE)
             place = digests & np.uint64(8 * len(bits) - 1)
-            shared = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-            owner = words.owner[at]
-            bounds = np.searchsorted(owner, np.arange(len(rows) + 1))
-            hits = np.searchsorted(owner[shared], np.arange(len(rows) + 1))
-            found = np.flatnonzero(np.diff(hits))
-            if not len(found):
-                continue
-            keys = {int(k): [] for k in found}
-            for size_class in classes:
-                step = 1 << size_class
-                document = owner[shared]
-                nearest = (shared - bounds[document]) // step
-                pairs = np.unique(np.concatenate([np.stack([document, np.maximum(nearest - back, 0)]) for back in (0, 1)],
-                                                 axis=1), axis=1)
-                begins = bounds[pairs[0]] + pairs[1] * step
-                ends = np.minimum(begins + 2 * step, bounds[pairs[0] + 1])
-                minima = _signatures(digests, begins, ends)
-                tagged = mixed(minima + np.arange(HASHES, dtype=np.uint64) + np.uint64(size_class * HASHES)).view(np.int64)
-                for k, row in zip(pairs[0].tolist(), tagged):
-                    keys[k].append(row)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(found)), pa.array([np.unique(np.concatenate(keys[k])) for k in found]),
-                 pa.array([np.unique(digests[shared[hits[k]: hits[k + 1]]]).view(np.int64) for k in found])],
-                names=["doc_id", "keys", "shingles"])
-
-    def tag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            minima = np.stack(rows.column("minima").to_numpy(zero_copy_only=False)).view(np.uint64)
-            classes_ = rows.column("size_class").to_numpy().astype(np.uint64)[:, None]
-            tagged = mixed(minima + np.arange(HASHES, dtype=np.uint64) + classes_ * np.uint64(HASHES)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("item_id"), pa.array(list(tagged)), rows.column("shingles")],
-                                             names=["item_id", "keys", "shingles"])
-
-    suspects = settled(docs.select("doc_id", "text").mapInArrow(
-        windows, f"doc_id {kind}, keys array<long>, shingles array<long>"), "suspects")
-    tagged = items.mapInArrow(tag, f"item_id {item_kind}, keys array<long>, shingles array<long>")
-    item_keys = settled(tagged.select("item_id", "shingles", F.explode("keys").alias("key")), "keys")
-    held = F.size(F.array_intersect("shingles", "held")) / F.size("shingles")
-    return (suspects.select("doc_id", F.col("shingles").alias("held"), F.explode("keys").alias("key"))
-            .join(item_keys, "key").select("doc_id", "item_id", held.alias("containment"))
-            .where(F.col("containment") >= contained)
+            hits = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+            bounds = np.searchsorted(words.owner[at[hits]], np.arange(len(rows) + 1))
+            found = np.flatnonzero(np.diff(bounds))
+            if len(found):
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").take(pa.array(found)),
+                     pa.array([np.unique(digests[hits[bounds[k]: bounds[k + 1]]]).view(np.int64) for k in found])],
+                    names=["doc_id", "shingles"])
+
+    suspects = settled(docs.select("doc_id", "text").mapInArrow(shared, f"doc_id {kind}, shingles array<long>")
+                       .withColumn("doc", F.monotonically_increasing_id()), "suspects")
+    held = suspects.select("doc", F.explode("shingles").alias("shingle"))
+    wanted = items.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = settled(held.groupBy("shingle").agg(F.count("*").alias("n")), "spread")
+    ranked = (wanted.join(spread, "shingle", "left").groupBy("item", "size")
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle"))).alias("rarest")))
+    enough = F.ceil(F.col("size") * F.lit(contained) - 1e-9)  # shingles a document must hold
+    keys = settled(ranked.select("item", F.explode(F.slice("rarest", F.lit(1), (F.col("size") - enough + 1).cast("int")))
+                                 .alias("key")).select("item", "key.shingle"), "keys")
+    met = settled(held.join(keys, "shingle").select("doc", "item").distinct(), "met")
+    found = (met.join(wanted, "item").join(held, ["doc", "shingle"]).groupBy("doc", "item", "size")
+             .agg((F.count("*") / F.col("size")).alias("containment")).where(F.col("containment") >= contained))
+    return (found.join(suspects.select("doc", "doc_id"), "doc").join(items.select("item", "item_id"), "item")
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))

@@ -114,6 +114,16 @@ def test_leaks_equal_brute_force(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found} == expected and expected
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(10 ** 6)}" for _ in range(2000)] for _ in range(40)]
+    items = [(10 * k + size, " ".join(text[at:at + size]))
+             for k, text in enumerate(texts) for size in (5, 6, 7, 8) for at in [rng.randrange(1990)]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.leaked_items(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == sorted((i // 10, i, 1.0) for i, _ in items)
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.without_near_duplicates,
                                       substrings.without_repeats, lambda d: decontamination.leaked_items(
                                           d, d.selectExpr("1 as item_id", "text"))])
