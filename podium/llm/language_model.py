@@ -1,9 +1,9 @@
 """Scoring texts with a bigram language model that is counted over a whole corpus.
 
-Every word is counted.  The most frequent ones, and the pairs that follow the
-most frequent of those, form a trie of fixed size that goes to every task.
-Words beyond it are scored by a join with the counts, so nothing that grows
-with the corpus is held in one place, and no word is left out.
+Every word and every pair of successive words is counted.  The most frequent
+ones form a trie of fixed size that goes to every task.  Words and pairs beyond
+it are scored by joins with the counts, so nothing that grows with the corpus is
+held in one place, and no word or pair is left out.
 """
 
 from __future__ import annotations
@@ -12,19 +12,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
 from podium.llm.trie import STEPS, BigramTrie, build
-from podium.llm.words import slices, split_words, sums
+from podium.llm.words import mixed, slices, split_words, sums
 
-#: Sizes of the trie: words, contexts, and pairs seen twice or more.
+#: Sizes of the trie: words, and pairs seen twice or more.
 MOST_WORDS = 1 << 19
-MOST_CONTEXTS = 256
 MOST_PAIRS = 1 << 21
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text, and for what precedes its first word
 _SLICE = 8 << 20
+_SPELLED = np.uint64(1 << 63)  # marks keys that are digests, not numbers
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,30 +46,43 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(docs: DataFrame, keys: np.ndarray, contexts: np.ndarray) -> DataFrame:
-    """``(pair, n)`` for known words after the ``contexts``; a pair is context number * words + word."""
+def _context_keys(digests: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key for what precedes each word: its number in the trie, or else a negative digest."""
+    return np.roll(np.where(word >= 0, word, (digests | _SPELLED).view(np.int64)), 1)
+
+
+def _pair_keys(digests: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """A key for each word and the one before it: number before * ``size`` + number, or else a negative digest."""
+    before = np.roll(word, 1)  # a text follows the end of another
+    spelled = (mixed(mixed(np.roll(digests, 1)) + digests) | _SPELLED).view(np.int64)
+    return np.where((before >= 0) & (word >= 0), before * size + word, spelled)
+
+
+def _count_pairs(docs: DataFrame, keys: np.ndarray) -> DataFrame:
+    """``(pair, context, n)`` of all pairs; ``context`` is null where the pair's number tells it."""
+    shared = docs.sparkSession.sparkContext.broadcast(keys)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = np.full(len(keys), -1)
-        number[contexts] = np.arange(len(contexts))
+        keys = shared.value
         for rows in slices(batches, most_bytes=_SLICE):
-            digests, bounds = _tokens(rows.column("text"))
+            digests, _ = _tokens(rows.column("text"))
             different, which = np.unique(digests >> np.uint64(16), return_inverse=True)
             at = np.minimum(np.searchsorted(keys, different), len(keys) - 1)
             word = np.where(keys[at] == different, at, -1)[which]
-            context = number[np.roll(word, 1)]  # a text follows the end of another
-            context[np.roll(word, 1) < 0] = -1
-            both = (context >= 0) & (word >= 0)
-            pairs, counts = np.unique(context[both] * len(keys) + word[both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+            pairs, first, counts = np.unique(_pair_keys(digests, word, len(keys)), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs), pa.array(_context_keys(digests, word)[first], mask=pairs >= 0), pa.array(counts)],
+                names=["pair", "context", "n"])
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "pair long, context long, n long").groupBy("pair").agg(
+        F.min("context").alias("context"), F.sum("n").alias("n"))
 
 
-def _discounts(seen: dict[str, int]) -> tuple[float, float]:
-    """What to take off pairs seen twice and more often, from how many were seen one to four times (Kneser-Ney)."""
-    n1, n2, n3, n4 = (seen.get(str(k), 0) + 0.5 for k in (1, 2, 3, 4))
+def _discounts(pairs: DataFrame) -> list[float]:
+    """What to take off pairs seen once, twice and more often, from how many were seen one to four times (Kneser-Ney)."""
+    n1, n2, n3, n4 = (n + 0.5 for n in pairs.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
     share = n1 / (n1 + 2 * n2)
-    return min(max(2 - 3 * share * n3 / n2, 0.5), 1.9), min(max(3 - 4 * share * n4 / n3, 0.5), 1.9)
+    return [min(max(share, 0.1), 0.9), min(max(2 - 3 * share * n3 / n2, 0.5), 1.9), min(max(3 - 4 * share * n4 / n3, 0.5), 1.9)]
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -78,8 +91,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` adds one to every count; ``score`` is the model's log10
     probability of the text, with one probability for all unknown words, as in
-    the base.  A null or empty text is just its end.  Rows that share a
-    ``doc_id`` share the words beyond the trie.  Other columns are ignored.
+    the base.  A pair's probability is its discounted share of what follows the
+    first word, plus what that word leaves to all words by their own
+    probability.  A null or empty text is just its end.  Other columns are ignored.
     """
     counts = settled(count_words(training), "word-counts")
     total, different, once, twice = counts.agg(
@@ -90,51 +104,100 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     keys = top["word"].to_numpy().view(np.uint64) >> np.uint64(16)
     keys, first = np.unique(keys, return_index=True)
     known = top["n"].to_numpy()[first]
-    trie = None
-    if len(keys):
-        contexts = np.sort(np.lexsort((keys, -known))[:MOST_CONTEXTS])
-        seen = Observation()
-        pairs = (_count_pairs(training, keys, contexts)
-                 .observe(seen, *[F.count_if(F.col("n") == k).alias(str(k)) for k in (1, 2, 3, 4)]).where("n > 1")
-                 .orderBy(F.desc("n"), "pair").limit(MOST_PAIRS))
-        pairs = settled(pairs, "top-pairs").toArrow().sort_by("pair")
-        trie = build(keys, np.log10((known - discount) / total), contexts, known[contexts],
-                     pairs["pair"].to_numpy(), pairs["n"].to_numpy(), _discounts(seen.get))
+
+    pairs = settled(_count_pairs(training, keys), "pair-counts")
+    discounts = _discounts(pairs)
+    taken = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+    contexts = settled(pairs.groupBy(F.coalesce("context", F.expr(f"pair div {max(len(keys), 1)}")).alias("context")).agg(
+        F.sum("n").alias("followed"), (F.sum(taken) / F.sum("n")).alias("left")), "contexts")
+    near = contexts.where("context >= 0").select("context", "left").toArrow()
+    left = np.ones(len(keys))
+    left[near["context"].to_numpy()] = near["left"].to_numpy()
+    often = settled(pairs.where("pair >= 0 and n > 1").select("pair", "n").orderBy(F.desc("n"), "pair").limit(MOST_PAIRS),
+                    "top-pairs").toArrow().sort_by("pair")
+    pair, n = often["pair"].to_numpy(), often["n"].to_numpy()
+    shares = (n - np.where(n == 2, *discounts[1:])) / known[pair // max(len(keys), 1)]
+    trie = build(keys, np.log10((known - discount) / max(total, 1)), left, pair, shares)
     model = docs.sparkSession.sparkContext.broadcast((trie, known))
     base = float(np.log10(total + different + 1))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, known = model.value
         for rows in slices(batches):
-            yield from _scored(rows, trie, known, unknown, base)
+            yield _scored(rows, trie, known, base)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = settled(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rest array<long>"), "scored")
-    own = F.col("n").cast("double")
-    rest = (scored.select("doc_id", F.explode("rest").alias("word")).join(counts, "word").groupBy("doc_id").agg(
-        F.count("*").alias("more"), F.sum(F.log10(own + 1)).alias("base_more"),
-        F.sum(F.log10((own - discount) / total) - unknown).alias("score_more")))
+        run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
+             "pairs array<struct<pair:long,scale:float>>, "
+             "far array<struct<pair:long,word:long,own:float,context:long,lead:float,followed:long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "scored")
+    more = settled(_far_words(scored, counts, contexts, discount, max(total, 1), unknown), "far-words")
+    asked = scored.select("row", F.inline("pairs")).union(more.select("row", "pair", "scale"))
+    gains = asked.join(pairs.select("pair", "n"), "pair").select(
+        "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+        F.log10(1 + (F.col("n") - taken) * F.pow(F.lit(10.0), F.col("scale"))).alias("log"))
+    rest = gains.union(more.select("row", "known", "base", "log")).groupBy("row").agg(
+        *[F.sum(name).alias(name) for name in ("known", "base", "log")])
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return scored.join(settled(rest, "rest"), "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + zero("more")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + zero("base_more")).alias("base_score"), (F.col("score") + zero("score_more")).alias("score"))
+    return scored.drop("pairs", "far").join(settled(rest, "rest"), "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + zero("known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_score") + zero("base")).alias("base_score"), (F.col("score") + zero("log")).alias("score"))
 
 
-def _scored(rows: pa.RecordBatch, trie: BigramTrie | None, known: np.ndarray, unknown: float, base: float
-            ) -> Iterator[pa.RecordBatch]:
+def _far_words(scored: DataFrame, counts: DataFrame, contexts: DataFrame, discount: float, total: int, unknown: float
+               ) -> DataFrame:
+    """``(row, pair, scale, known, base, log)`` for words that the trie lacks or that follow such a word.
+
+    What the trie knows of a pair comes along; its side then joins on the
+    pair's own key, which spreads the rows and finds nothing.
+    """
+    far = scored.select("row", F.inline("far"))
+    words = counts.select(F.col("word").alias("w"), F.col("n").alias("seen"))
+    before = contexts.where("context < 0").select(F.col("context").alias("c"), F.col("followed").alias("times"), "left")
+    joined = (far.join(words, F.coalesce("word", "pair") == F.col("w"), "left")
+              .join(before, F.coalesce("context", "pair") == F.col("c"), "left"))
+    new = F.col("own").isNull()
+    own = F.coalesce("own", F.log10((F.col("seen") - discount) / total), F.lit(unknown))
+    log = own + F.coalesce("lead", F.log10("left"), F.lit(0.0))
+    return joined.select(
+        "row", "pair", (-log - F.log10(F.coalesce("followed", "times"))).cast("float").alias("scale"),
+        (new & F.col("seen").isNotNull()).cast("int").alias("known"),
+        F.when(new, F.log10(F.coalesce("seen", F.lit(0)) + 1)).otherwise(0.0).alias("base"), log.alias("log"))
+
+
+def _scored(rows: pa.RecordBatch, trie: BigramTrie, known: np.ndarray, base: float) -> pa.RecordBatch:
+    """Scores by the trie, and per text the pairs and words that it lacks."""
     digests, bounds = _tokens(rows.column("text"))
     different, which = np.unique(digests, return_inverse=True)
-    found = trie.word(different) if trie else np.full(len(different), -1)
+    found = trie.word(different)
     word = found[which]
-    counts = np.where(found >= 0, known[found], 0) if trie else np.zeros(len(different))
-    own = np.where(found >= 0, trie.word_logs[found] / -STEPS, unknown) if trie else np.full(len(different), unknown)
     before = np.roll(word, 1)
-    logs = trie.logs(before, word, own[which]) if trie else own[which]
-    missing = np.flatnonzero(word < 0)
-    cuts = np.searchsorted(missing, bounds)
-    yield pa.RecordBatch.from_arrays(
+    counts = np.zeros(len(different))
+    counts[found >= 0] = known[found[found >= 0]]
+    near = np.flatnonzero((word >= 0) & (before >= 0))
+    logs = np.zeros(len(word))
+    logs[near], held = trie.logs(before[near], word[near])
+    keys = _pair_keys(digests, word, len(known))
+
+    def lists(at: np.ndarray, **fields: pa.Array) -> pa.ListArray:
+        cuts = np.searchsorted(at, bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+    def looked_up(values: np.ndarray, at: np.ndarray, kind: pa.DataType) -> pa.Array:
+        out = np.zeros(len(at))
+        out[at >= 0] = values[at[at >= 0]]
+        return pa.array(out, mask=at < 0).cast(kind, safe=False)
+
+    open_ = near[~held]
+    far = np.flatnonzero((word < 0) | (before < 0))
+    scale = (-logs[open_] - np.log10(known[before[open_]])).astype(np.float32)
+    return pa.RecordBatch.from_arrays(
         [rows.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums(word >= 0, bounds)),
          pa.array(sums(np.log10(counts + 1.0)[which] - base, bounds)), pa.array(sums(logs, bounds)),
-         pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(digests[missing].view(np.int64)))],
-        names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
+         lists(open_, pair=pa.array(keys[open_]), scale=pa.array(scale)),
+         lists(far, pair=pa.array(keys[far]), word=pa.array(digests[far].view(np.int64), mask=word[far] >= 0),
+               own=looked_up(trie.word_logs / -STEPS, word[far], pa.float32()),
+               context=pa.array(_context_keys(digests, word)[far], mask=before[far] >= 0),
+               lead=looked_up(trie.backoffs / -STEPS, before[far], pa.float32()), followed=looked_up(known, before[far], pa.int64()))],
+        names=["doc_id", "n_tokens", "n_known", "base_score", "score", "pairs", "far"])

@@ -1,8 +1,8 @@
 """A compact bigram trie: Elias-Fano levels with quantised log-probabilities.
 
 The first level holds the model's words, the second the successors of each
-context word.  Both are increasing sequences in Elias-Fano code, and so are the
-pointers from a context to its successors.  All parts are flat arrays that can
+word.  Both are increasing sequences in Elias-Fano code, and so are the
+pointers from a word to its successors.  All parts are flat arrays that can
 be used straight from a memory-mapped file or a broadcast buffer.
 """
 
@@ -85,49 +85,34 @@ def quantised(logs: np.ndarray) -> np.ndarray:
 class BigramTrie:
     words: EliasFano         # 48-bit word keys
     word_logs: np.ndarray
-    contexts: np.ndarray     # per word its number as a context, or -1
-    backoffs: np.ndarray     # per context
-    pointers: EliasFano      # per context the first of its successors, and the end
-    successors: EliasFano    # context number * number of words + word
+    backoffs: np.ndarray     # per word, as a context
+    pointers: EliasFano      # per word the first of its successors, and the end
+    successors: EliasFano    # number of the word before * number of words + word
     successor_logs: np.ndarray
 
     def word(self, digests: np.ndarray) -> np.ndarray:
         """The number of each word, -1 if the trie lacks it."""
         return self.words.find(digests >> np.uint64(16))
 
-    def logs(self, before: np.ndarray, word: np.ndarray, word_logs: np.ndarray) -> np.ndarray:
-        """log10 P(word | word before it); ``word_logs`` are the words' own log-probabilities."""
-        context = np.where(before >= 0, self.contexts[before], -1)
-        out = word_logs.copy()
-        some = np.flatnonzero(context >= 0)
-        context = context[some]
-        out[some] -= self.backoffs[context] / STEPS
-        known = word[some] >= 0
-        some, context = some[known], context[known]
-        begin, end = (self.pointers.get(context + k).astype(np.int64) for k in (0, 1))
-        key = context.astype(np.uint64) * np.uint64(len(self.words)) + word[some].astype(np.uint64)
-        at = self.successors.find(key, begin, end)
-        hit = at >= 0
-        out[some[hit]] = self.successor_logs[at[hit]] / -STEPS
-        return out
-
-
-def build(keys: np.ndarray, logs: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
-          pairs: np.ndarray, counts: np.ndarray, discounts: tuple[float, float]) -> BigramTrie:
-    """Make a trie from sorted word keys, their log10 probabilities, the context words with their totals,
-    and sorted ``pairs`` (context number * words + word) with their counts, two or more.
-    ``discounts`` are taken off counts of two and of more.
-
-    A pair's probability is its discounted share plus what the context leaves
-    to all words by their own probability.
+    def logs(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 P(word | word before it) of words in the trie, and whether it holds the pair.
+
+        Without the pair it is the probability of a word never seen there.
+        """
+        out = (self.backoffs[before].astype(float) + self.word_logs[word]) / -STEPS
+        begin, end = (self.pointers.get(before + k).astype(np.int64) for k in (0, 1))
+        at = self.successors.find((before * len(self.words) + word).astype(np.uint64), begin, end)
+        held = at >= 0
+        out[held] = self.successor_logs[at[held]] / -STEPS
+        return out, held
+
+
+def build(keys: np.ndarray, logs: np.ndarray, left: np.ndarray, pairs: np.ndarray, shares: np.ndarray) -> BigramTrie:
+    """Make a trie from sorted word keys, their log10 probabilities, the share each word leaves to successors
+    by their own probability, and sorted ``pairs`` (word before * words + word) with their discounted shares.
     """
-    context, word = pairs // len(keys), pairs % len(keys)
-    share = (counts - np.where(counts == 2, *discounts)) / totals[context]
-    left = np.clip(1 - np.bincount(context, share, minlength=len(contexts)), 1e-9, 1)
-    number = np.full(len(keys), -1)
-    number[contexts] = np.arange(len(contexts))
-    pointers = np.searchsorted(context, np.arange(len(contexts) + 1))
+    before, word = np.divmod(pairs, max(len(keys), 1))
     return BigramTrie(
-        EliasFano(keys, 1 << 48), quantised(logs), number, quantised(np.log10(left)),
-        EliasFano(pointers, len(pairs) + 1), EliasFano(pairs, len(contexts) * len(keys) + 1),
-        quantised(np.log10(share + left[context] * 10.0 ** logs[word])))
+        EliasFano(keys, 1 << 48), quantised(logs), quantised(np.log10(left)),
+        EliasFano(np.searchsorted(before, np.arange(len(keys) + 1)), len(pairs) + 1),
+        EliasFano(pairs, len(keys) ** 2 + 1), quantised(np.log10(shares + left[before] * 10.0 ** logs[word])))

@@ -169,6 +169,37 @@ def test_language_model_counts_every_word(spark, monkeypatch, most_words):
     assert sum(found[i].score for i in unseen) > sum(found[i].base_score for i in unseen)
 
 
+@pytest.mark.parametrize("most_words, most_pairs", [(40, 5), (1 << 19, 1 << 21)])
+def test_language_model_uses_every_pair(spark, monkeypatch, most_words, most_pairs):
+    monkeypatch.setattr(language_model, "MOST_WORDS", most_words)
+    monkeypatch.setattr(language_model, "MOST_PAIRS", most_pairs)
+    rng = random.Random(9)
+    texts = []
+    for _ in range(90):  # each of 700 words has two usual successors
+        text = [rng.randrange(700)]
+        while len(text) < 80:
+            text.append((text[-1] * 3 + rng.randrange(2)) % 700 if rng.random() < 0.9 else rng.randrange(900))
+        texts.append(" ".join(f"w{k}" for k in text))
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    training = docs.where("doc_id < 35")
+    tokens = [[None, *t.split(), None] for t in texts]
+    words = Counter(w for t in tokens[:70] for w in t[1:])
+    pairs = Counter(p for t in tokens[:70] for p in zip(t, t[1:]))
+    d1, d2, d3 = language_model._discounts(spark.createDataFrame([(n,) for n in pairs.values()], "n long"))
+    off, total = {1: d1, 2: d2}, sum(words.values())
+    once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    left = Counter()
+    for (a, _), n in pairs.items():
+        left[a] += off.get(n, d3) / words[a]
+    def chance(a, b):
+        own = (words[b] - discount if words[b] else discount * len(words)) / total
+        return (pairs[a, b] - off.get(pairs[a, b], d3)) / words[a] * (pairs[a, b] > 0) + left[a] * own if words[a] else own
+    expected = sorted((i // 2, sum(math.log10(chance(a, b)) for a, b in zip(t, t[1:]))) for i, t in enumerate(tokens))
+    found = sorted((r.doc_id, r.score) for r in language_model.score_texts(docs, training).collect())
+    assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=0.03)
+
+
 def test_text_measures_equal_brute_force(spark):
     rng = random.Random(7)
     texts = ["".join(rng.choices(["a", "b", "é", "#", " ", " ", "\n", "\t", "a b\n"], k=rng.randint(0, 80))) for _ in range(200)]
