@@ -46,8 +46,7 @@ def quarantine_dump_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_dump_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the typed tables and the quarantine; return the counts per dump."""
-    lines = read_lines(spark, folder)
-    return dumps.counts_of_tables(dumps.ingest(lines, new_run_dir(spark, "ingest")), lines)
+    return dumps.ingest_counts(dumps.ingest(read_lines(spark, folder), new_run_dir(spark, "ingest")).records)
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:

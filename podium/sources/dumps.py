@@ -21,11 +21,10 @@ rows and the rejects together are exactly the kept pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import attribute_value, has_attribute, is_blank, parse_long
-from podium.sources.sinks import write_table
 
 USERS, POSTS, BADGES = "Users", "Posts", "Badges"
 DUMPS = (USERS, POSTS, BADGES)
@@ -55,26 +54,34 @@ def read_dump_text(spark: SparkSession, path: str, dump: str) -> DataFrame:
     A large file is read in splits, in parallel.  A line's id is the byte offset of
     its split plus its place in the split; since every line takes at least a byte,
     ids are unique and rise through the file, though with gaps.  The file must be
-    plain text or, being then read as one split, gzip.
+    plain text or, being then read as one split, gzip.  A path that holds several
+    files is refused, since their ids would clash; ``podium.sources.dump_files``
+    numbers records across files.
     """
+    text = spark.read.option("lineSep", "\n").text(path)
+    if len(text.inputFiles()) > 1:
+        raise ValueError(f"{path} holds several files; load them with podium.sources.dump_files")
     offset = F.col("_metadata.file_block_start")
     place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))  # row number in the task
-    return spark.read.option("lineSep", "\n").text(path).select(
+    return text.select(
         (offset + place + (offset > 0).cast("bigint")).alias("line_id"),
         F.lit(dump).alias("dump"), F.col("value").alias("line"),
     )
 
 
+def kept_pieces(dump: Column, line: Column) -> Column:
+    """The pieces of a line as an array, without those that are only white space."""
+    pieces = F.when(dump == BADGES, F.split(line, ">", -1)).otherwise(F.split(line, "/>", -1))
+    return F.filter(pieces, lambda piece: ~is_blank(piece))
+
+
 def split_records(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame:
     """One row per kept piece: ``line_id, dump, record_no, record``.
 
     With ``keep_blank_lines`` a line without any piece gives one row whose
     ``record_no`` and ``record`` are null.
     """
-    pieces = F.when(F.col("dump") == BADGES, F.split(F.col("line"), ">", -1)).otherwise(
-        F.split(F.col("line"), "/>", -1)
-    )
-    kept = F.filter(pieces, lambda piece: ~is_blank(piece))
+    kept = kept_pieces(F.col("dump"), F.col("line"))
     explode = F.posexplode_outer if keep_blank_lines else F.posexplode
     exploded = lines.select("line_id", "dump", explode(kept).alias("pos", "record"))
     return exploded.select(
@@ -85,8 +92,9 @@ def split_records(lines: DataFrame, keep_blank_lines: bool = False) -> DataFrame
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse every piece once: typed values for its dump and, for rejects, a reason.
 
-    Columns: ``line_id, dump, record_no, record, user_id, reputation, up_votes,
-    down_votes, owner_user_id, name, reason`` (``reason`` null for usable rows).
+    Needs ``dump`` and ``record``; all columns stay, followed by ``user_id,
+    reputation, up_votes, down_votes, owner_user_id, name, reason`` (``reason`` null
+    for usable rows).
     Attribute regexes are evaluated only for the piece's own dump.
     """
     record = F.col("record")
@@ -97,7 +105,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.when(is_users, parse_long(attribute_value(record, name)))
 
     parsed = records.select(
-        "line_id", "dump", "record_no", "record",
+        "*",
         record.contains("<row").alias("is_row"),
         F.when(is_users, parse_long(attribute_value(record, "Id")))
         .when(is_badges, parse_long(attribute_value(record, "UserId")))
@@ -167,13 +175,17 @@ def quarantine_rejects(lines: DataFrame) -> DataFrame:
 
 
 def ingest_counts(parsed: DataFrame) -> DataFrame:
-    """Per dump: ``pieces``, ``loaded``, ``not_a_row`` and ``bad_attribute`` counts."""
-    reason = F.col("reason")
+    """Per dump: ``pieces``, ``loaded``, ``not_a_row`` and ``bad_attribute`` counts.
+
+    Rows without a ``record_no`` stand for blank lines, so a dump of nothing else
+    still gets its zeros.
+    """
+    piece, reason = F.col("record_no").isNotNull(), F.col("reason")
     return parsed.groupBy("dump").agg(
-        F.count(F.lit(1)).alias("pieces"),
-        F.count_if(reason.isNull()).alias("loaded"),
-        F.count_if(reason == NOT_A_ROW).alias("not_a_row"),
-        F.count_if(reason == BAD_ATTRIBUTE).alias("bad_attribute"),
+        F.count_if(piece).alias("pieces"),
+        F.count_if(piece & reason.isNull()).alias("loaded"),
+        F.count_if(piece & (reason == NOT_A_ROW)).alias("not_a_row"),
+        F.count_if(piece & (reason == BAD_ATTRIBUTE)).alias("bad_attribute"),
     )
 
 
@@ -192,35 +204,43 @@ def first_user_rows(users: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Write the typed ``users``, ``posts`` and ``awards`` tables and the
-    ``quarantine`` table under ``output``; return them as read back.
+#: The folder that holds all ingest tables, partitioned by ``table``.
+RECORD_SCHEMA = (
+    "line_id bigint, dump string, record_no int, record string, user_id bigint, "
+    "reputation bigint, up_votes bigint, down_votes bigint, owner_user_id bigint, "
+    "name string, reason string, table string"
+)
+
+
+def filed_records(lines: DataFrame) -> DataFrame:
+    """Parse every line once and name the table each record belongs in, as column ``table``.
 
-    Each typed table comes from its own scan, filtered to its dump.  The
-    quarantine parses the lines a second time, which costs less than holding
-    every record on the executors.
+    Tables are those of ``TABLE_COLUMNS`` and ``blank_lines`` for lines that hold no
+    record at all.  Only rejects keep the record as written.
     """
-    root = output.rstrip("/")
-    frames = {
-        "users": load_member_dump(lines),
-        "posts": load_post_dump(lines),
-        "awards": load_award_dump(lines),
-        "quarantine": quarantine_rejects(lines),
-    }
-    return {name: write_table(frame, f"{root}/{name}") for name, frame in frames.items()}
-
-
-def counts_of_tables(tables: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
-    """Per dump counts of what the ingest tables hold; zeros for a dump of blank lines."""
-    loaded = {"users": USERS, "posts": POSTS, "awards": BADGES}
-    pieces = tables["quarantine"].select("dump", "reason")
-    for name, dump in loaded.items():
-        pieces = pieces.unionByName(
-            tables[name].select(F.lit(dump).alias("dump"), F.lit(None).cast("string").alias("reason"))
-        )
-    counts = ingest_counts(pieces)
-    measures = [c for c in counts.columns if c != "dump"]
-    zeros = lines.select("dump").distinct().select(
-        "dump", *[F.lit(0).cast("bigint").alias(c) for c in measures]
+    parsed = parse_records(split_records(lines, keep_blank_lines=True))
+    dump, rejected = F.col("dump"), F.col("reason").isNotNull()
+    table = (
+        F.when(F.col("record_no").isNull(), "blank_lines")
+        .when(rejected, "quarantine")
+        .when(dump == USERS, "users")
+        .when(dump == POSTS, "posts")
+        .otherwise("awards")
     )
-    return counts.unionByName(zeros).groupBy("dump").agg(*[F.sum(c).alias(c) for c in measures])
+    return parsed.withColumns({"record": F.when(rejected, F.col("record")), "table": table})
+
+
+class IngestTables:
+    """The typed tables and the quarantine that an ingest wrote under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.records = spark.read.schema(RECORD_SCHEMA).parquet(root)
+
+    def read(self, name: str) -> DataFrame:
+        return self.records.filter(F.col("table") == name).select(*TABLE_COLUMNS[name])
+
+
+def ingest(lines: DataFrame, output: str) -> IngestTables:
+    """Parse the lines once and write all tables under ``output`` in one pass."""
+    filed_records(lines).write.mode("errorifexists").partitionBy("table").parquet(output)
+    return IngestTables(lines.sparkSession, output)

@@ -9,59 +9,20 @@ tables, partitioned by ``table``: ``users``, ``posts``, ``awards``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.sources import dumps
 
-RECORD_SCHEMA = (
-    "line_id bigint, dump string, record_no int, record string, user_id bigint, "
-    "reputation bigint, up_votes bigint, down_votes bigint, owner_user_id bigint, "
-    "name string, reason string, table string"
-)
-
-
-class IngestTables:
-    """The tables that an ingest stream keeps under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.records = spark.read.schema(RECORD_SCHEMA).parquet(root)
-
-    def read(self, name: str) -> DataFrame:
-        columns = dumps.TABLE_COLUMNS[name]
-        return self.records.filter(F.col("table") == name).select(*columns)
-
-
-def ingest_tables(spark: SparkSession, root: str) -> IngestTables:
-    return IngestTables(spark, root)
-
 
 def start_dump_ingest(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append dump lines, parsed, to the tables at ``output`` as they arrive."""
-    parsed = dumps.parse_records(dumps.split_records(lines, keep_blank_lines=True))
-    dump, rejected = F.col("dump"), F.col("reason").isNotNull()
-    table = (
-        F.when(F.col("record_no").isNull(), "blank_lines")
-        .when(rejected, "quarantine")
-        .when(dump == dumps.USERS, "users")
-        .when(dump == dumps.POSTS, "posts")
-        .otherwise("awards")
-    )
-    records = parsed.withColumns({"record": F.when(rejected, F.col("record")), "table": table})
-    writer = records.writeStream.format("parquet").partitionBy("table").option(
+    writer = dumps.filed_records(lines).writeStream.format("parquet").partitionBy("table").option(
         "path", output
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
     return writer.queryName("dump_ingest").start()
-
-
-def ingested_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per dump counts of what the ingest tables hold."""
-    tables = ingest_tables(spark, output)
-    written = {name: tables.read(name) for name in dumps.TABLE_COLUMNS}
-    return dumps.counts_of_tables(written, tables.records)

@@ -113,7 +113,7 @@ def test_text_dump_is_read_in_splits_in_file_order(spark, tmp_path):
 
 def test_ingest_reports_a_dump_of_blank_lines(spark, tmp_path):
     df = lines(spark).unionByName(spark.createDataFrame([(90, "Votes", " ")], dumps.LINE_SCHEMA))
-    counts = dumps.counts_of_tables(dumps.ingest(df, str(tmp_path / "out")), df).collect()
+    counts = dumps.ingest_counts(dumps.ingest(df, str(tmp_path / "out")).records).collect()
     got = {r.dump: tuple(r)[1:] for r in counts}
     direct = dumps.ingest_counts(dumps.parse_records(dumps.split_records(df))).collect()
     assert got == {r.dump: tuple(r)[1:] for r in direct} | {"Votes": (0, 0, 0, 0)}

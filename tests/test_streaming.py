@@ -68,11 +68,10 @@ def test_dump_ingest_writes_each_piece_once(spark, tmp_path):
     _run_in_batches(spark, tmp_path, batches, dumps.LINE_SCHEMA,
                     lambda s: dump_ingest.start_dump_ingest(s, str(tmp_path / "tables"),
                                                              str(tmp_path / "checkpoint")))
-    got = {r.dump: tuple(r)[1:] for r in dump_ingest.ingested_counts(
-        spark, str(tmp_path / "tables")).collect()}
+    tables = dumps.IngestTables(spark, str(tmp_path / "tables"))
+    got = {r.dump: tuple(r)[1:] for r in dumps.ingest_counts(tables.records).collect()}
     assert got == {"Users": (2, 1, 1, 0), "Posts": (2, 2, 0, 0), "Badges": (2, 1, 0, 1),
                    "Votes": (0, 0, 0, 0)}
-    tables = dump_ingest.ingest_tables(spark, str(tmp_path / "tables"))
     assert tables.read("posts").count() == 2
     assert tables.read("quarantine").filter(F.col("reason") == "not_a_row").count() == 1
 
