@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import tables
-from podium.operators import badges, features, posts, profiles, sampling, two_means
+from podium.operators import badges, features, posts, profiles, sampling, timelines, two_means
 from podium.session import new_run_dir
 from podium.sources import keyed_text, sinks
 
@@ -66,6 +66,12 @@ def unscored_awards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def posts_at_award(spark: SparkSession, folder: str) -> DataFrame:
+    """For each award, how many posts its receiver had written by then, and the latest of them."""
+    awards = spark.read.parquet(tables.table_path(folder, "awards"))
+    return timelines.posts_at_award(awards, spark.read.parquet(tables.table_path(folder, "forum_posts")))
+
+
 def top_badges_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's three most frequent scoring badge names, ties by name."""
     return badges.top_badges_per_user(

@@ -375,3 +375,11 @@ FROM summary
 UNION ALL
 SELECT CAST(2 + 2 * cluster AS INT), printf('There are %d users in group %d', size, cluster)
 FROM summary"""
+
+POSTS_AT_AWARD_SQL = """
+SELECT award_id, user_id, date AT TIME ZONE 'UTC' AS date, count(post_id) AS posts_before,
+       arg_max(post_id, (creation_date, post_id)) FILTER (post_id IS NOT NULL) AS last_post_id
+FROM (SELECT DISTINCT award_id, user_id, date FROM awards) AS a
+LEFT JOIN forum_posts ON owner_user_id = user_id AND creation_date <= date
+GROUP BY ALL
+"""

@@ -24,9 +24,20 @@ def read_newest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(newest["path"]) if newest else None
 
 
+def published_paths(spark: SparkSession, root: str) -> list[str]:
+    """Where the versions under ``root`` lie, oldest first."""
+    log = read_if_present(spark, f"{root}/versions", VERSION_SCHEMA).orderBy("published_at")
+    return [r["path"] for r in log.collect()]
+
+
+def new_version_path(root: str) -> str:
+    """A fresh folder for a version that readers do not see yet."""
+    return f"{root}/version-{uuid.uuid4().hex}"
+
+
 def stage_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as a version that readers do not see yet; return its path."""
-    path = f"{root}/version-{uuid.uuid4().hex}"
+    path = new_version_path(root)
     write_table(df, path)
     return path
 

@@ -22,14 +22,18 @@ def _norm(value):
     return value
 
 
+def _nulls_first(row):
+    return [(v is not None, v) for v in row]
+
+
 def rows_of(df):
-    return sorted(tuple(_norm(v) for v in r) for r in df.collect())
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_nulls_first)
 
 
 def sql_rows(con, sql: str):
     rel = con.execute(sql)
     columns = [d[0] for d in rel.description]
-    return columns, sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
+    return columns, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_nulls_first)
 
 
 def assert_matches_sql(df, con, sql: str):
@@ -37,6 +41,6 @@ def assert_matches_sql(df, con, sql: str):
     assert df.columns == columns
     got = rows_of(df)
     assert got == expected, (
-        f"only in Spark: {sorted(set(got) - set(expected))[:5]}, "
-        f"only in SQL: {sorted(set(expected) - set(got))[:5]}"
+        f"only in Spark: {list(set(got) - set(expected))[:5]}, "
+        f"only in SQL: {list(set(expected) - set(got))[:5]}"
     )
