@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, language_model, languages, mixing, perplexity, shards, simhash, substrings, toxicity
-from podium.llm.tables import corpus
+from podium.llm import (decontamination, filter_audit, language_model, languages, mixing, periodic_runs, perplexity, quality,
+                        shards, simhash, substrings, toxicity)
+from podium.llm.tables import corpus, settled
 
 SHARDS = 40
 
@@ -76,3 +77,33 @@ def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and keep those that read like others of their language."""
     return perplexity.judge_quality(corpus(spark, tables_dir, "documents")).drop("lang")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Find the runs of repeated words in ``docs(doc_id, text)``: their number, the strongest, and digests of all.
+
+    The strongest run has the most periods, the first of equal ones.
+    """
+    stronger = lambda a, b: (
+        F.when(b.length * a.period > a.length * b.period, b).otherwise(a))
+    best = F.reduce("runs", F.get("runs", F.lit(0)), stronger)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n"))), "")
+    return periodic_runs.periodic_runs(docs).withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality; a fifth of the labels is held out from learning."""
+    described = settled(quality.describe(corpus(spark, tables_dir, "documents")), "described")
+    model = quality.fit(described, corpus(spark, tables_dir, "labels").where(_fold(5) != 0))
+    return quality.score(described, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, for every order they could run in."""
+    docs = corpus(spark, tables_dir, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    return filter_audit.audit(filter_audit.failing_masks(docs), corpus(spark, tables_dir, "labels"))
