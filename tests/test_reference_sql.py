@@ -3,7 +3,7 @@ odd tables (nulls, repeated rows and repeated keys)."""
 
 import pytest
 
-from podium.plans import community, community_sql, dump_reports, dump_sql
+from podium.plans import answer_reports, answer_reports_sql, community, community_sql, dump_reports, dump_sql
 from tests.conftest import data_dir
 from tests.helpers import assert_matches_sql, duck
 
@@ -12,10 +12,11 @@ import os
 
 def _cases():
     out = []
-    for module, sql_module in ((community, community_sql), (dump_reports, dump_sql)):
+    for module, sql_module in ((community, community_sql), (dump_reports, dump_sql),
+                               (answer_reports, answer_reports_sql)):
         for attr in sorted(dir(sql_module)):
-            if attr.endswith("_SQL") and not attr.startswith("PROFILE_COLUMNS"):
-                name = attr[: -len("_SQL")].lower()
+            name = attr[: -len("_SQL")].lower()
+            if attr.endswith("_SQL") and hasattr(module, name) and not attr.startswith("PROFILE_COLUMNS"):
                 out.append((name, getattr(module, name), getattr(sql_module, attr)))
     return out
 
