@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import tables
-from podium.operators import badges, features, posts, profiles, sampling, timelines, two_means
+from podium.operators import badge_sets, badges, features, posts, profiles, sampling, timelines, two_means
 from podium.session import new_run_dir
 from podium.sources import keyed_text, sinks
 
@@ -66,6 +66,11 @@ def unscored_awards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def badges_held_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of scoring badges that at least 2 % of all badge holders have together."""
+    return badge_sets.badges_held_together(classify_awards(spark, folder))
+
+
 def posts_at_award(spark: SparkSession, folder: str) -> DataFrame:
     """For each award, how many posts its receiver had written by then, and the latest of them."""
     awards = spark.read.parquet(tables.table_path(folder, "awards"))

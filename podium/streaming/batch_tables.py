@@ -1,102 +1,88 @@
 """Keyed result tables that ``foreachBatch`` keeps current.
 
-A micro-batch appends only the rows it changed, stamped with its number; readers
-take each key's row from the newest batch.  So a batch costs what it changed,
-not what the table holds.  Every ``BATCHES_PER_GENERATION`` batches the current
-rows are copied into a new generation, which readers use alone from then on;
-that bounds the files and old rows a read meets.
-
-A micro-batch can run twice: when a query stops after a batch's output was
-written but before the batch was marked done, the restarted query runs the same
-batch again.  Of two writes of one batch the earlier counts, row by row, and a
-generation is read only once its copy is complete, so neither a repeat nor a
-half-written folder shows.  Nothing is deleted.
+Every micro-batch has a Parquet folder of its own, named after the query and the
+batch, with the rows it changed; a reader takes each key's row from the newest
+batch.  A query that stops after a batch was written but before it was marked done
+runs that batch again, from the same input and state.  The repeated rows are equal
+to those already there and change nothing.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from podium.sources.logs import append_record, read_if_present
-
-BATCHES_PER_GENERATION = 100
-
-GENERATION_SCHEMA = "generation bigint"
-OWNER_SCHEMA = "query_id string"
+from podium.sources.logs import read_if_present
 
 
 class ForeignCheckpoint(RuntimeError):
     """Raised when a query with another checkpoint would write to an existing table."""
 
 
-class UpsertTable:
-    """A keyed table whose rows each micro-batch replaces.
-
-    A batch holds the current values of the keys it changed, as a streaming
-    aggregate in update mode emits them.
-    """
+class BatchTable:
+    """A keyed table whose rows each micro-batch replaces."""
 
-    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str,
-                 batches_per_generation: int = BATCHES_PER_GENERATION):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
-        self.batches_per_generation = batches_per_generation
-        self.query_id = None
 
-    def claim(self, query_id: str) -> None:
-        """Tie the table to one streaming query, for good.
+    def _rows(self) -> DataFrame:
+        return read_if_present(self.spark, self.root, f"{self.schema}, query_id string, batch_id bigint", "parquet")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """One row per key, the current one or that from before the batch numbered ``before``."""
+        rows = self._rows()
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        values = [c for c in rows.columns if c not in (*self.key, "query_id", "batch_id")]
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+        return newest.select(*self.key, "row.*")
+
+    def check_owner(self, query_id: str) -> None:
+        """Refuse a query other than the one that wrote the table.
 
         A query's id lives in its checkpoint.  With a new checkpoint the batch
-        numbers start again and the totals begin at nothing, so its rows must
-        not mix with those already here.
+        numbers start again and the totals begin at nothing, so its rows must not
+        mix with those already here.
         """
-        if self.query_id == query_id:
-            return
-        owners = read_if_present(self.spark, f"{self.root}/owner", OWNER_SCHEMA)
-        known = owners.agg(F.min("query_id").alias("first"), F.max("query_id").alias("last")).first()
-        if known["first"] is None:
-            append_record(self.spark, f"{self.root}/owner", OWNER_SCHEMA, (query_id,))
-        elif {known["first"], known["last"]} != {query_id}:
+        if not self._rows().where(F.col("query_id") != query_id).isEmpty():
             raise ForeignCheckpoint(
                 f"{self.root} was written by a query with another checkpoint; "
                 "restore that checkpoint or start a new table"
             )
-        self.query_id = query_id
-
-    def _generation(self) -> int:
-        """The newest complete generation; the first needs no copy to be complete."""
-        log = read_if_present(self.spark, f"{self.root}/generations", GENERATION_SCHEMA)
-        return log.agg(F.max("generation")).first()[0] or 0
-
-    def _path(self, generation: int) -> str:
-        return f"{self.root}/generation-{generation:09d}"
-
-    def _newest(self, generation: int) -> DataFrame:
-        """Each key's newest row with its stamps: ``batch_id, written_at``."""
-        stamped = f"{self.schema}, batch_id bigint, written_at bigint"
-        rows = read_if_present(self.spark, self._path(generation), stamped, "parquet")
-        age = F.struct("batch_id", (-F.col("written_at")).alias("earlier"))
-        values = [c for c in rows.columns if c not in self.key]
-        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), age).alias("row"))
-        return newest.select(*self.key, "row.*").select(*rows.columns)
-
-    def read(self) -> DataFrame:
-        """One current row per key."""
-        return self._newest(self._generation()).drop("batch_id", "written_at")
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        generation = self._generation()
-        due = batch_id // self.batches_per_generation
-        if due > generation:
-            self._newest(generation).write.mode("append").parquet(self._path(due))
-            append_record(self.spark, f"{self.root}/generations", GENERATION_SCHEMA, (due,))
-            generation = due
-        batch.withColumns({
-            "batch_id": F.lit(batch_id).cast("bigint"),
-            "written_at": F.lit(time.time_ns()).cast("bigint"),
-        }).write.mode("append").parquet(self._path(generation))
+
+    def write(self, batch: DataFrame, query_id: str, batch_id: int) -> None:
+        """Add the current rows of the keys that a micro-batch changed."""
+        batch.write.mode("append").parquet(f"{self.root}/query_id={query_id}/batch_id={batch_id}")
+
+
+def keep_current(
+    table: BatchTable, frame: DataFrame, checkpoint: str, available_now: bool, name: str,
+    output_mode: str = "update", changed_rows: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
+) -> StreamingQuery:
+    """Start a query that writes every micro-batch of ``frame`` to ``table``.
+
+    ``changed_rows`` turns a batch into the table's rows; by default they are the same.
+    """
+    started = Future()  # the query's id, known only once it runs
+    checked = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = started.result()
+        if not checked:
+            table.check_owner(query_id)
+            checked.append(query_id)
+        table.write(changed_rows(batch, batch_id), query_id, batch_id)
+
+    writer = frame.writeStream.outputMode(output_mode).foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    started.set_result(query.id)
+    return query

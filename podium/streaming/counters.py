@@ -9,8 +9,6 @@ holds only awards that count.
 
 from __future__ import annotations
 
-from concurrent.futures import Future
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,39 +17,20 @@ from podium.operators import badges
 from podium.operators.badges import COUNTER_COLUMNS
 from podium.operators.profiles import PROFILE_COLUMNS
 from podium.functions import truncated_div
-from podium.streaming.batch_tables import UpsertTable
+from podium.streaming.batch_tables import BatchTable, keep_current
 
 BADGE_COUNTS_SCHEMA = "user_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
 POST_COUNTS_SCHEMA = "user_id bigint, post_count bigint"
 PROFILES_SCHEMA = ", ".join(f"{c} bigint" for c in PROFILE_COLUMNS)
 
 
-def _start(frame: DataFrame, table: UpsertTable, checkpoint: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    started = Future()  # the query's id, known only once it runs
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.claim(started.result())
-        table.upsert(batch, batch_id)
-
-    writer = frame.writeStream.outputMode("update").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    ).queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute"
-    )
-    query = writer.start()
-    started.set_result(query.id)
-    return query
-
-
 def distinct_scoring_awards(awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Streaming distinct scoring awards with ``category`` and ``tier``."""
     return badges.classify_records(awards, catalog).dropDuplicates(["award_id"])
 
 
-def badge_counts_table(spark, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, ["user_id"], BADGE_COUNTS_SCHEMA)
+def badge_counts_table(spark, root: str) -> BatchTable:
+    return BatchTable(spark, root, ["user_id"], BADGE_COUNTS_SCHEMA)
 
 
 def start_badge_counts(
@@ -61,11 +40,11 @@ def start_badge_counts(
     """Keep six badge counters per user current in the table at ``output``."""
     counts = badges.tier_counters(distinct_scoring_awards(awards, catalog))
     table = badge_counts_table(awards.sparkSession, output)
-    return _start(counts, table, checkpoint, available_now, "badge_counts")
+    return keep_current(table, counts, checkpoint, available_now, "badge_counts")
 
 
-def post_counts_table(spark, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, ["user_id"], POST_COUNTS_SCHEMA)
+def post_counts_table(spark, root: str) -> BatchTable:
+    return BatchTable(spark, root, ["user_id"], POST_COUNTS_SCHEMA)
 
 
 def start_post_counts(
@@ -75,12 +54,12 @@ def start_post_counts(
     counts = posts.filter(F.col("owner_user_id").isNotNull()).groupBy(
         F.col("owner_user_id").alias("user_id")
     ).agg(F.count(F.lit(1)).alias("post_count"))
-    return _start(counts, post_counts_table(posts.sparkSession, output), checkpoint,
-                  available_now, "post_counts")
+    return keep_current(post_counts_table(posts.sparkSession, output), counts, checkpoint,
+                        available_now, "post_counts")
 
 
-def profiles_table(spark, root: str) -> UpsertTable:
-    return UpsertTable(spark, root, ["user_id"], PROFILES_SCHEMA)
+def profiles_table(spark, root: str) -> BatchTable:
+    return BatchTable(spark, root, ["user_id"], PROFILES_SCHEMA)
 
 
 def start_profiles(
@@ -128,5 +107,5 @@ def start_profiles(
     profiles = per_user.filter(
         F.col("reputation").isNotNull() & (scoring > 0) & (F.col("post_count") > 0)
     ).withColumn("post_ratio", truncated_div("reputation", "post_count")).select(*PROFILE_COLUMNS)
-    return _start(profiles, profiles_table(members.sparkSession, output), checkpoint,
-                  available_now, "profiles")
+    return keep_current(profiles_table(members.sparkSession, output), profiles, checkpoint,
+                        available_now, "profiles")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from podium.operators import badges
 from podium.sources import dumps
 from podium.streaming import counters, dump_ingest
-from podium.streaming.batch_tables import ForeignCheckpoint, UpsertTable
+from podium.streaming.batch_tables import ForeignCheckpoint
 
 CATALOG = [(1, "Starter", 0, 1), (2, "Asker", 0, 2), (3, "Oracle", 0, 3), (4, "Helper", 1, 1),
            (5, "Guide", 1, 2), (6, "Sage", 1, 3), (7, "Drifter", 0, -1), (8, "Starter", 1, 2)]
@@ -78,37 +78,20 @@ def test_dump_ingest_writes_each_piece_once(spark, tmp_path):
 
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     table = counters.post_counts_table(spark, str(tmp_path / "table"))
-    batch = spark.createDataFrame([(5, 2)], "user_id bigint, post_count bigint")
-    table.upsert(batch, 0)
-    table.upsert(spark.createDataFrame([(5, 9)], "user_id bigint, post_count bigint"), 0)
-    table.upsert(spark.createDataFrame([(6, 1)], "user_id bigint, post_count bigint"), 1)
-    assert sorted(map(tuple, table.read().collect())) == [(5, 2), (6, 1)]
+    batches = [[(5, 2), (7, 1)], [(5, 3)], [(5, 3)], [(6, 1)]]
+    for batch_id, rows in zip((0, 1, 1, 2), batches):
+        table.write(spark.createDataFrame(rows, counters.POST_COUNTS_SCHEMA), "query", batch_id)
+    assert sorted(map(tuple, table.read().collect())) == [(5, 3), (6, 1), (7, 1)]
+    assert sorted(map(tuple, table.read(before=1).collect())) == [(5, 2), (7, 1)]
 
 
 def test_a_batch_writes_only_the_rows_it_changed(spark, tmp_path):
-    root = tmp_path / "table"
-    table = UpsertTable(spark, str(root), ["user_id"], counters.POST_COUNTS_SCHEMA,
-                        batches_per_generation=3)
-    expected = {}
-    for batch_id in range(8):
-        rows = [(batch_id, 1), (0, batch_id)] if batch_id else [(k, 0) for k in range(50)]
-        expected.update(rows)
-        table.upsert(spark.createDataFrame(rows, counters.POST_COUNTS_SCHEMA), batch_id)
-        assert dict(map(tuple, table.read().collect())) == expected
-    # Batches 3 and 6 each begin with a copy of the 50 current rows.
-    sizes = [spark.read.parquet(str(p)).count() for p in sorted(root.glob("generation-*"))]
-    assert sizes == [50 + 2 + 2, 50 + 3 * 2, 50 + 2 * 2]
-
-
-def test_half_written_generation_is_not_read(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path / "table"), ["user_id"], counters.POST_COUNTS_SCHEMA,
-                        batches_per_generation=1)
-    table.upsert(spark.createDataFrame([(1, 1), (2, 1)], counters.POST_COUNTS_SCHEMA), 0)
-    part = table._newest(0).filter("user_id = 1")
-    part.write.parquet(table._path(1))  # stopped while copying
-    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 1)]
-    table.upsert(spark.createDataFrame([(1, 5)], counters.POST_COUNTS_SCHEMA), 1)
-    assert sorted(map(tuple, table.read().collect())) == [(1, 5), (2, 1)]
+    schema = "post_id bigint, owner_user_id bigint"
+    batches = [[(i, i) for i in range(50)], [(60, 5)], [(61, 5), (62, None)], [(63, 99)]]
+    _run_in_batches(spark, tmp_path, batches, schema, lambda s: counters.start_post_counts(
+        s, str(tmp_path / "table"), str(tmp_path / "checkpoint")))
+    written = spark.read.parquet(str(tmp_path / "table")).groupBy("batch_id").count().collect()
+    assert sorted(r["count"] for r in written) == [1, 1, 1, 50]
 
 
 def test_new_checkpoint_on_an_old_table_is_refused(spark, tmp_path):
