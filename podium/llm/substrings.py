@@ -34,7 +34,8 @@ PLACES = 1 << 30
 RANGES = 128
 #: An anchor found in this share of all slices is spread by its windows instead of its leading bytes.
 HOT_SHARE = 0.2
-SAMPLE = 20_000
+#: Anchors drawn to place the splitters: four a bucket, within these bounds.
+SAMPLE, LARGEST_SAMPLE = 20_000, 2_000_000
 BUCKET_BYTES = 8 << 20
 #: Text whose documents' spans are merged together.
 GROUP_BYTES = 64 << 20
@@ -123,15 +124,21 @@ def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
 
 
 def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Leading bytes of anchors that cut a sample of documents into equal parts."""
+    """Leading bytes of anchors that cut a sample of documents into equal parts.
+
+    The sample is drawn from the anchors of all partitions and holds a few for every bucket.
+    """
     def leads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             data, offsets = text_bytes(rows.column("text"))
             lead = lanes(data)[_blocks(data, offsets)[2]].byteswap()
-            yield pa.RecordBatch.from_arrays([pa.array(lead[:: len(lead) // 200 + 1].view(np.int64))], names=["lead"])
+            draw = mixed(lead ^ mixed(np.arange(len(lead), dtype=np.uint64)))
+            some = slice(None, None, len(lead) // 200 + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x[some].view(np.int64)) for x in (lead, draw)], names=["lead", "draw"])
 
-    sample = docs.select("text").where(F.pmod(F.xxhash64("doc_id"), F.lit(50)) == 0).mapInArrow(leads, "lead long")
-    leads_ = np.sort(np.array([row[0] for row in sample.limit(SAMPLE).collect()], np.int64).view(np.uint64))
+    sample = docs.select("text").where(F.pmod(F.xxhash64("doc_id"), F.lit(50)) == 0).mapInArrow(leads, "lead long, draw long")
+    size = min(max(SAMPLE, 4 * buckets), LARGEST_SAMPLE)
+    leads_ = np.sort(np.array([row[0] for row in sample.orderBy("draw").limit(size).collect()], np.int64).view(np.uint64))
     return np.unique(leads_[np.linspace(0, len(leads_), buckets, endpoint=False).astype(int)[1:]]) if len(leads_) else leads_
 
 
@@ -305,8 +312,17 @@ def _matches(rows: list[dict]) -> np.ndarray:
         ("doc", np.int64), ("begin", np.int64), ("size", np.uint8), ("bytes", np.uint8)))
     size = size.astype(np.int64)
     eight = lanes(text)
-    block = np.repeat(np.arange(len(doc)), size)
     stored = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
+    # Of equal blocks only that of the smallest document is sorted; it covers the others.
+    digest = _content(eight, stored, stored + size + LENGTH - 1)
+    order = np.lexsort((doc, digest))
+    new = np.ones(len(order), bool)
+    new[1:] = digest[order][1:] != digest[order][:-1]
+    least = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copy, rest = order[doc[order] > least], np.sort(order[new])
+    copies = np.stack([doc[copy], begin[copy], begin[copy] + size[copy] + LENGTH - 1])
+    doc, begin, size, stored = (x[rest] for x in (doc, begin, size, stored))
+    block = np.repeat(np.arange(len(doc)), size)
     suffix = _spread(stored, size)
     start = _spread(begin, size)
     order, group = multikey_sorted(eight, suffix)
@@ -319,7 +335,8 @@ def _matches(rows: list[dict]) -> np.ndarray:
     new[1:] = (np.diff(hit) != 1) | (np.diff(block[hit]) != 0)
     opens = np.flatnonzero(new)
     last = hit[np.append(opens[1:], len(hit)) - 1] if len(hit) else hit
-    return np.stack([doc[block[hit[opens]]], start[hit[opens]], start[last] + LENGTH])
+    found = np.stack([doc[block[hit[opens]]], start[hit[opens]], start[last] + LENGTH])
+    return np.concatenate([copies, found], axis=1)
 
 
 def multikey_sorted(eight: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
