@@ -24,6 +24,7 @@ LOWER[ord("A"): ord("Z") + 1] += 32
 _LANE_MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
+_PIECE = 512
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -66,16 +67,28 @@ def lanes(data: np.ndarray) -> np.ndarray:
 
 
 def span_digests(eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit digests of byte spans; ``eight`` comes from :func:`lanes`.  Equal bytes give equal digests."""
+    """64-bit digests of byte spans; ``eight`` comes from :func:`lanes`.  Equal bytes give equal digests.
+
+    Long spans are digested in pieces, all at once, so one of many megabytes costs
+    no more than as many short ones.
+    """
     lengths = ends - starts
     digests = mixed((eight[starts] & _LANE_MASK[np.minimum(lengths, 8)]) ^ (lengths.astype(np.uint64) * _MULTIPLIER))
-    open_ = np.flatnonzero(lengths > 8)
+    open_ = np.flatnonzero((lengths > 8) & (lengths <= _PIECE))
     done = 8
     while len(open_):
         left = np.minimum(lengths[open_] - done, 8)
         digests[open_] = mixed(digests[open_] ^ (eight[starts[open_] + done] & _LANE_MASK[left]))
         done += 8
         open_ = open_[lengths[open_] > done]
+    long = np.flatnonzero(lengths > _PIECE)
+    if len(long):
+        pieces = -(-lengths[long] // _PIECE)
+        first = np.cumsum(pieces) - pieces
+        place = np.arange(pieces.sum()) - np.repeat(first, pieces)
+        begins = np.repeat(starts[long], pieces) + _PIECE * place
+        parts = span_digests(eight, begins, np.minimum(begins + _PIECE, np.repeat(ends[long], pieces)))
+        digests[long] ^= mixed(np.add.reduceat(mixed(parts + mixed(place.astype(np.uint64))), first))
     return digests
 
 

@@ -219,9 +219,38 @@ def test_text_measures_equal_brute_force(spark):
 
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(2)
-    ngrams, counts = np.unique(rng.integers(0, 32 ** 4, 5000) % 40000, return_counts=True)
+    ngrams, counts = np.unique(rng.integers(0, 64 ** 3, 5000) % 40000, return_counts=True)
     logs = perplexity.kneser_ney(ngrams, counts).every_log()
-    assert np.allclose(np.exp(logs).reshape(-1, 32).sum(1), 1)
+    assert np.allclose(np.exp(logs).reshape(-1, 64).sum(1), 1)
+
+
+def test_perplexity_band_rejects_marked_up_texts_only(spark):
+    rng = random.Random(8)
+    alphabets = {"a": "aeinrstlo", "b": "абвгдежзи"}
+    words = {k: ["".join(rng.choices(v, k=rng.randint(2, 9))) for _ in range(50)] for k, v in alphabets.items()}
+    often = [1 / (k + 1) for k in range(50)]
+    text = lambda lang: " ".join(rng.choices(words[lang], often, k=rng.randint(60, 300))) + "."
+    rows = [(i, text("ab"[i % 2]), "ab"[i % 2]) for i in range(300)]
+    rows += [(400 + i, text("ab"[i % 2]).replace(" ", " | " if i < 4 else "$$$ "), "ab"[i % 2]) for i in range(8)]
+    found = {r.doc_id: r.kept for r in perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(found[400 + i] for i in range(8))
+    assert sum(found[i] for i in range(300)) >= 0.95 * 300
+
+    # Most texts of a language being copies, or there being only two, rejects nothing.
+    copied = text("a")
+    rows = [(i, copied if i < 60 else text("a"), None) for i in range(100)] + [(200, text("a"), "c"), (201, text("b"), "c")]
+    verdicts = perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert verdicts.where("kept").count() == 102
+
+
+def test_long_spans_are_digested_in_pieces():
+    import pyarrow as pa
+    from podium.llm.words import split_words
+    rng = random.Random(1)
+    long = "".join(rng.choices("abc", k=3_000_000))
+    texts = [long, long[:-1] + "d", long[512:1024] + long[:512] + long[1024:], long, long[:512], long[:513]]
+    digests = split_words(pa.array([" x ".join(texts)])).digests[::2].tolist()
+    assert digests[0] == digests[3] and len(set(digests)) == 5
 
 
 @pytest.mark.parametrize("operator", [perplexity.judge_quality, lambda d: language_model.score_texts(d, d)])
