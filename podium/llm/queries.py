@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a bigram model of six sevenths of them."""
     docs = corpus(spark, tables_dir, "documents")
-    return language_model.score_texts(docs, docs.where(_fold(7) != 2)).withColumn("held_out", _fold(7) == 2)
+    return language_model.score_texts(docs, _fold(7) != 2).withColumn("held_out", _fold(7) == 2)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

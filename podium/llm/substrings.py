@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
-from podium.llm.words import lanes, mixed, slices, text_bytes
+from podium.llm.words import lanes, mixed, restored, slices, squeezed, text_bytes
 
 LENGTH = 50
 GRAM = 24
@@ -93,7 +93,7 @@ def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
             places, times = np.unique(pairs.astype(np.int64), return_counts=True)
             places = 2 * places + (times > 1)
             cuts = np.searchsorted(places, 2 * width * np.arange(RANGES + 1))
-            parts = [_squeezed(np.diff(places[a:b], prepend=2 * width * k).astype(np.uint32))
+            parts = [squeezed(np.diff(places[a:b], prepend=2 * width * k).astype(np.uint32))
                      for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES)), pa.array(parts, pa.binary())],
                                              names=["range", "places"])
@@ -102,7 +102,7 @@ def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
         held, slices_ = {}, {}
         for batch in batches:
             for k, part in zip(batch.column("range").to_pylist(), batch.column("places").to_pylist()):
-                places = np.cumsum(_restored(part, np.uint32), dtype=np.uint32)
+                places = np.cumsum(restored(part, np.uint32), dtype=np.uint32)
                 count = held.setdefault(k, np.zeros(width, np.uint32))
                 count[places >> 1] += 1 + ((places & 1) << 24)
                 slices_[k] = slices_.get(k, 0) + 1
@@ -194,7 +194,7 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["bucket"] < 0:
-                    yield _restored(row["doc"], np.int64).reshape(3, -1)
+                    yield restored(row["doc"], np.int64).reshape(3, -1)
                     continue
                 if row["bucket"] != bucket and held:
                     yield _matches(held)
@@ -244,7 +244,7 @@ def _grouped(spans: list[np.ndarray], groups: int) -> pa.RecordBatch:
     group = (mixed(spans[0].view(np.uint64)) % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     opens = np.flatnonzero(np.diff(group[order], prepend=-1))
-    parts = [_squeezed(spans[:, some].ravel()) for some in np.split(order, opens[1:])]
+    parts = [squeezed(spans[:, some].ravel()) for some in np.split(order, opens[1:])]
     return pa.RecordBatch.from_arrays([pa.array(group[order][opens]), pa.array(parts, pa.binary())], names=["part", "spans"])
 
 
@@ -252,7 +252,7 @@ def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the spans of each document; rows come sorted by ``part``."""
     rows = ((row["part"], row["spans"]) for batch in batches for row in batch.to_pylist())
     for _, part in groupby(rows, key=itemgetter(0)):
-        doc, begin, end = _merged(*np.concatenate([_restored(spans, np.int64).reshape(3, -1) for _, spans in part], axis=1))
+        doc, begin, end = _merged(*np.concatenate([restored(spans, np.int64).reshape(3, -1) for _, spans in part], axis=1))
         opens = np.flatnonzero(np.diff(doc, prepend=doc[0] - 1))
         bounds = pa.array(np.append(opens, len(doc)), pa.int32())
         yield pa.RecordBatch.from_arrays(
@@ -271,7 +271,7 @@ def _content(eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 def _covered(spans: np.ndarray) -> pa.RecordBatch:
     """Spans known to be covered, as a row for the exchange."""
     some = spans.shape[1] > 0
-    columns = [pa.array([-1][:some], pa.int64()), pa.array([_squeezed(spans.ravel())][:some], pa.binary())]
+    columns = [pa.array([-1][:some], pa.int64()), pa.array([squeezed(spans.ravel())][:some], pa.binary())]
     return pa.RecordBatch.from_arrays(columns + [pa.array([b""][:some], pa.binary())] * 3,
                                       names=["bucket", "doc", "begin", "size", "bytes"])
 
@@ -281,34 +281,23 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """Compressed numbers behind their length: all their first bytes, then all their second bytes and so on."""
-    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _restored(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def _packed(bucket, doc, begin, count, data, first, order, cuts) -> pa.RecordBatch:
     """One row a bucket with the blocks it gets."""
     columns = {name: [] for name in ("bucket", "doc", "begin", "size", "bytes")}
     for a, b in zip(cuts, cuts[1:]):
         some = order[a:b]
         columns["bucket"].append(int(bucket[some[0]]))
-        columns["doc"].append(_squeezed(doc[some]))
-        columns["begin"].append(_squeezed(begin[some]))
-        columns["size"].append(_squeezed(count[some].astype(np.uint8)))
-        columns["bytes"].append(_squeezed(data[_spread(first[some], count[some] + LENGTH - 1)]))
+        columns["doc"].append(squeezed(doc[some]))
+        columns["begin"].append(squeezed(begin[some]))
+        columns["size"].append(squeezed(count[some].astype(np.uint8)))
+        columns["bytes"].append(squeezed(data[_spread(first[some], count[some] + LENGTH - 1)]))
     types = [pa.int64()] + [pa.binary()] * 4
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns.values(), types)], names=list(columns))
 
 
 def _matches(rows: list[dict]) -> np.ndarray:
     """Sort a bucket's suffixes and return what windows with an equal in a smaller document cover."""
-    doc, begin, size, text = (np.concatenate([_restored(row[name], kind) for row in rows]) for name, kind in (
+    doc, begin, size, text = (np.concatenate([restored(row[name], kind) for row in rows]) for name, kind in (
         ("doc", np.int64), ("begin", np.int64), ("size", np.uint8), ("bytes", np.uint8)))
     size = size.astype(np.int64)
     eight = lanes(text)

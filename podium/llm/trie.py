@@ -1,9 +1,9 @@
 """A compact bigram trie: Elias-Fano levels with quantised log-probabilities.
 
-The first level holds the model's words, the second the successors of each
-word.  Both are increasing sequences in Elias-Fano code, and so are the
-pointers from a word to its successors.  All parts are flat arrays that can
-be used straight from a memory-mapped file or a broadcast buffer.
+The first level holds words, the second the contexts of each word.  Both are
+increasing sequences in Elias-Fano code, and so are the pointers from a word to
+its contexts.  All parts are flat arrays that can be used straight from a
+memory-mapped file or a buffer.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import numpy as np
 
 #: Log-probabilities are stored in steps of 1 / STEPS.
 STEPS = 4096
+#: Leading bits of a context's key that are kept.
+CONTEXT_BITS = 40
 
 
 class EliasFano:
@@ -82,37 +84,36 @@ def quantised(logs: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class BigramTrie:
+class ContextTrie:
+    """Words and, below each, the words seen before it."""
+
     words: EliasFano         # 48-bit word keys
-    word_logs: np.ndarray
-    backoffs: np.ndarray     # per word, as a context
-    pointers: EliasFano      # per word the first of its successors, and the end
-    successors: EliasFano    # number of the word before * number of words + word
-    successor_logs: np.ndarray
-
-    def word(self, digests: np.ndarray) -> np.ndarray:
-        """The number of each word, -1 if the trie lacks it."""
-        return self.words.find(digests >> np.uint64(16))
-
-    def logs(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 P(word | word before it) of words in the trie, and whether it holds the pair.
-
-        Without the pair it is the probability of a word never seen there.
-        """
-        out = (self.backoffs[before].astype(float) + self.word_logs[word]) / -STEPS
-        begin, end = (self.pointers.get(before + k).astype(np.int64) for k in (0, 1))
-        at = self.successors.find((before * len(self.words) + word).astype(np.uint64), begin, end)
-        held = at >= 0
-        out[held] = self.successor_logs[at[held]] / -STEPS
-        return out, held
-
-
-def build(keys: np.ndarray, logs: np.ndarray, left: np.ndarray, pairs: np.ndarray, shares: np.ndarray) -> BigramTrie:
-    """Make a trie from sorted word keys, their log10 probabilities, the share each word leaves to successors
-    by their own probability, and sorted ``pairs`` (word before * words + word) with their discounted shares.
-    """
-    before, word = np.divmod(pairs, max(len(keys), 1))
-    return BigramTrie(
-        EliasFano(keys, 1 << 48), quantised(logs), quantised(np.log10(left)),
-        EliasFano(np.searchsorted(before, np.arange(len(keys) + 1)), len(pairs) + 1),
-        EliasFano(pairs, len(keys) ** 2 + 1), quantised(np.log10(shares + left[before] * 10.0 ** logs[word])))
+    word_logs: np.ndarray    # of each word after one never seen before it
+    pointers: EliasFano      # per word the first of its contexts, and the end
+    contexts: EliasFano      # number of the word * 2 ** CONTEXT_BITS + context
+    context_logs: np.ndarray
+
+    def logs(self, words: np.ndarray, contexts: np.ndarray, unknown: float) -> np.ndarray:
+        """The value of each word in its context; ``unknown`` for words that the trie lacks."""
+        number = self.words.find(words)
+        known = np.flatnonzero(number >= 0)
+        number = number[known]
+        out = np.full(len(words), unknown)
+        out[known] = self.word_logs[number] / -STEPS
+        begin, end = (self.pointers.get(number + k).astype(np.int64) for k in (0, 1))
+        at = self.contexts.find(_below(number, contexts[known]), begin, end)
+        out[known[at >= 0]] = self.context_logs[at[at >= 0]] / -STEPS
+        return out
+
+
+def _below(number: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return (number.astype(np.uint64) << np.uint64(CONTEXT_BITS)) | (contexts >> np.uint64(48 - CONTEXT_BITS))
+
+
+def build(words: np.ndarray, word_logs: np.ndarray, number: np.ndarray, contexts: np.ndarray, context_logs: np.ndarray
+          ) -> ContextTrie:
+    """Make a trie from sorted 48-bit word keys and, sorted as well, the number of a word and the key of one before it."""
+    return ContextTrie(
+        EliasFano(words, 1 << 48), quantised(word_logs),
+        EliasFano(np.searchsorted(number, np.arange(len(words) + 1)), len(number) + 1),
+        EliasFano(_below(number, contexts), max(len(words), 1) << CONTEXT_BITS), quantised(context_logs))

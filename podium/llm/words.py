@@ -151,3 +151,15 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Compressed numbers behind their length: all their first bytes, then all their second bytes and so on."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`squeezed` compressed."""
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

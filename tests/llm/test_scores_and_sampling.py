@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from podium.llm import hosts, language_model, languages, mixing, perplexity, shards, toxicity, trie
 
@@ -31,7 +32,6 @@ def test_shards_are_exact_uniform_and_repeatable(spark):
 
 
 def test_hypergeometric_draws_follow_the_distribution(spark):
-    from pyspark.sql import functions as F
     number = lambda n: F.lit(n).cast("long")
     draw = shards._hypergeometric(number(30), number(12), number(10), F.xxhash64("id"))
     found = Counter(r[0] for r in spark.range(20000).select(draw).collect())
@@ -150,13 +150,13 @@ def test_elias_fano_round_trip():
         assert coded.find(asked).tolist() == expected
 
 
-@pytest.mark.parametrize("most_words", [10, 1 << 19])
-def test_language_model_counts_every_word(spark, monkeypatch, most_words):
-    monkeypatch.setattr(language_model, "MOST_WORDS", most_words)
+@pytest.mark.parametrize("frequent", [4, 1000, 10 ** 9])
+def test_language_model_counts_every_word(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     rng = random.Random(6)
     texts = [" ".join(f"W{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 60))) for _ in range(80)] + [None, "new"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 60")).collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(docs, "doc_id < 60").collect()}
     tokens = [re.findall(SPACE, (t or "").lower()) + [None] for t in texts]
     counts = Counter(w for t in tokens[:60] for w in t)
     total, different = sum(counts.values()), len(counts)
@@ -169,34 +169,30 @@ def test_language_model_counts_every_word(spark, monkeypatch, most_words):
     assert sum(found[i].score for i in unseen) > sum(found[i].base_score for i in unseen)
 
 
-@pytest.mark.parametrize("most_words, most_pairs", [(40, 5), (1 << 19, 1 << 21)])
-def test_language_model_uses_every_pair(spark, monkeypatch, most_words, most_pairs):
-    monkeypatch.setattr(language_model, "MOST_WORDS", most_words)
-    monkeypatch.setattr(language_model, "MOST_PAIRS", most_pairs)
+@pytest.mark.parametrize("frequent, gathered", [(20, 1 << 21), (1000, 50), (10 ** 9, 1 << 21)])
+def test_language_model_uses_every_pair(spark, monkeypatch, frequent, gathered):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "_GATHERED", gathered)
+    monkeypatch.setattr(language_model, "_SLICE", 3000)
     rng = random.Random(9)
     texts = []
     for _ in range(90):  # each of 700 words has two usual successors
         text = [rng.randrange(700)]
         while len(text) < 80:
             text.append((text[-1] * 3 + rng.randrange(2)) % 700 if rng.random() < 0.9 else rng.randrange(900))
-        texts.append(" ".join(f"w{k}" for k in text))
+        texts.append(" ".join(f"w{k}" if k % 9 else "the" for k in text))
     docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    training = docs.where("doc_id < 35")
     tokens = [[None, *t.split(), None] for t in texts]
     words = Counter(w for t in tokens[:70] for w in t[1:])
     pairs = Counter(p for t in tokens[:70] for p in zip(t, t[1:]))
-    d1, d2, d3 = language_model._discounts(spark.createDataFrame([(n,) for n in pairs.values()], "n long"))
-    off, total = {1: d1, 2: d2}, sum(words.values())
+    total = sum(words.values())
     once, twice = (sum(n == k for n in words.values()) for k in (1, 2))
     discount = (once + 0.5) / (once + 2 * twice + 1)
-    left = Counter()
-    for (a, _), n in pairs.items():
-        left[a] += off.get(n, d3) / words[a]
     def chance(a, b):
         own = (words[b] - discount if words[b] else discount * len(words)) / total
-        return (pairs[a, b] - off.get(pairs[a, b], d3)) / words[a] * (pairs[a, b] > 0) + left[a] * own if words[a] else own
+        return (pairs[a, b] + language_model.PRIOR * own) / (words[a] + language_model.PRIOR)
     expected = sorted((i // 2, sum(math.log10(chance(a, b)) for a, b in zip(t, t[1:]))) for i, t in enumerate(tokens))
-    found = sorted((r.doc_id, r.score) for r in language_model.score_texts(docs, training).collect())
+    found = sorted((r.doc_id, r.score) for r in language_model.score_texts(docs, "doc_id < 35").collect())
     assert [s for _, s in found] == pytest.approx([s for _, s in expected], abs=0.03)
 
 
@@ -253,6 +249,6 @@ def test_long_spans_are_digested_in_pieces():
     assert digests[0] == digests[3] and len(set(digests)) == 5
 
 
-@pytest.mark.parametrize("operator", [perplexity.judge_quality, lambda d: language_model.score_texts(d, d)])
+@pytest.mark.parametrize("operator", [perplexity.judge_quality, lambda d: language_model.score_texts(d, F.lit(True))])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
