@@ -87,7 +87,7 @@ def _cuts(classes: Column, fraction: Column) -> Column:
         start = F.struct(F.lit(0).alias("cells"), F.lit(0).cast("long").alias("words"), F.lit(True).alias("open"))
 
         def step(s: Column, cell: Column) -> Column:
-            take = s["open"] & (s["words"] + cell["words"] / 2 <= wanted)
+            take = s["open"] & (s["words"] + cell["words"] / 2 < wanted)
             return F.struct(F.when(take, cell["cell"] + 1).otherwise(s["cells"]).alias("cells"),
                             F.when(take, s["words"] + cell["words"]).otherwise(s["words"]).alias("words"),
                             take.alias("open"))

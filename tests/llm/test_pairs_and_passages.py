@@ -124,6 +124,31 @@ def test_short_items_are_found_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == sorted((i // 10, i, 1.0) for i, _ in items)
 
 
+def test_every_length_of_item_is_found(spark):
+    rng = random.Random(10)
+    vocabulary = [f"w{k}" for k in range(40)]
+    texts = [rng.choices(vocabulary, k=rng.choice([3, 60, 400])) for _ in range(50)]
+    items = []
+    for size in range(1, 41):
+        text = rng.choice([t for t in texts if len(t) >= 60])
+        at = rng.randrange(len(text) - size + 1)
+        item = text[at:at + size]
+        if size > 12:
+            item[rng.randrange(size)] = "changed"
+        items.append((size, " ".join(item).upper()))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    wanted = spark.createDataFrame(items, "item_id int, text string")
+    runs = lambda split, size: {tuple(split[i:i + size]) for i in range(len(split) - size + 1)}
+    expected = set()
+    for size, item in items:
+        own = runs(item.lower().split(), min(size, 5))
+        expected |= {(k, size) for k, t in enumerate(texts) if len(own & runs(t, min(size, 5))) >= 0.8 * len(own)}
+    found = decontamination.leaked_items(docs, wanted, least_words=1).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
+    longer = decontamination.leaked_items(docs, wanted).collect()
+    assert {(r.doc_id, r.item_id) for r in longer} == {pair for pair in expected if pair[1] >= 5}
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.without_near_duplicates,
                                       substrings.without_repeats, lambda d: decontamination.leaked_items(
                                           d, d.selectExpr("1 as item_id", "text"))])
