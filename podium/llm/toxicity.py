@@ -1,11 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Five small transducers read the words of a clause: insults and threats put
-weight out, a target close by raises it, negation and reported speech lower it.
-Composed into one machine they score clauses, not isolated words.  How much an
-insult weighs is learned from labelled texts: the log-ratio of its stem's rate
-in toxic and in other texts.  A text's probability follows from the summed
-clause weights and its length.
+Four small transducers read the words of a clause and mark its insults and
+threats: said of someone close by, negated, reported as another's words, or a
+threat that nobody means to carry out.  Composed into one machine they judge
+clauses, not isolated words.  Labelled texts teach how much an insult weighs
+(the log-ratio of its stem's rate in toxic and in other texts) and by what
+factor each mark raises or lowers that weight.  A text's probability follows
+from the summed clause weights and its length.
 """
 
 from __future__ import annotations
@@ -23,9 +24,8 @@ from podium.llm.words import Words, slices, span_digests, split_words
 
 #: Labelled texts the grammar is fitted on, at most; every text is scored.
 MOST_LABELLED = 20_000
-#: Learned stems are prefixes of so many bytes, and a model holds so many of them at most.
+#: Learned stems are prefixes of so many bytes.
 STEM_BYTES = (4, 5, 6, 7, 8)
-MOST_STEMS = 4_000
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, INTENT = range(7)
 LEXICON = {
@@ -36,20 +36,24 @@ LEXICON = {
     INTENT: "will i'll gonna shall werde wirst wird vais va allons voy vas va",
 }
 
-#: Each transducer: (state, word class) -> (next state, factor on the weight put out).
+#: Each transducer: (state, word class) -> (next state, whether the word gets its mark).
 #: What is not listed leads to the state's "else" entry.
-_INSULTS = {(0, "else"): (0, 1.0)}
-_THREATS = {(0, INTENT): (4, 1.0), (0, THREAT): (0, 0.2), (0, "else"): (0, 1.0)} | {
-    move: to for k in range(1, 5) for move, to in {(k, INTENT): (4, 1.0), (k, "else"): (k - 1, 1.0)}.items()}
-_TARGETS = {(0, TARGET): (5, 1.0), (0, "else"): (0, 1.0)} | {
-    move: to for k in range(1, 6) for move, to in {(k, TARGET): (5, 1.0), (k, "else"): (k - 1, 1.3)}.items()}
-_NEGATIONS = {(0, NEGATION): (2, 1.0), (0, "else"): (0, 1.0)} | {
-    move: to for k in range(1, 3) for move, to in {(k, NEGATION): (2, 1.0), (k, "else"): (k - 1, 0.3)}.items()}
-_REPORTS = {(0, REPORT): (1, 1.0), (0, "else"): (0, 1.0), (1, "else"): (1, 0.5)}
+_IDLE = {(0, INTENT): (4, 0), (0, THREAT): (0, 1), (0, "else"): (0, 0)} | {
+    move: to for k in range(1, 5) for move, to in {(k, INTENT): (4, 0), (k, "else"): (k - 1, 0)}.items()}
+_TARGETED = {(0, TARGET): (5, 0), (0, "else"): (0, 0)} | {
+    move: to for k in range(1, 6) for move, to in {(k, TARGET): (5, 0), (k, "else"): (k - 1, 1)}.items()}
+_NEGATED = {(0, NEGATION): (2, 0), (0, "else"): (0, 0)} | {
+    move: to for k in range(1, 3) for move, to in {(k, NEGATION): (2, 0), (k, "else"): (k - 1, 1)}.items()}
+_REPORTED = {(0, REPORT): (1, 0), (0, "else"): (0, 0), (1, "else"): (1, 1)}
+TRANSDUCERS = (_IDLE, _TARGETED, _NEGATED, _REPORTED)
+#: Logarithms of the factors the marks stand for as long as labelled texts say nothing else.
+USUAL_FACTORS = np.log([0.2, 1.3, 0.3, 0.5])
+#: The marks behind every number that the composed machine puts out.
+MARKS = np.arange(1 << len(TRANSDUCERS))[:, None] >> np.arange(len(TRANSDUCERS)) & 1
 
 
 def compose(*machines: dict) -> dict:
-    """The machine that runs all ``machines`` side by side and multiplies their factors."""
+    """The machine that runs all ``machines`` side by side; its output has one bit for the mark of each."""
     start = (0,) * len(machines)
     table, open_ = {}, [start]
     known = {start: 0}
@@ -61,26 +65,27 @@ def compose(*machines: dict) -> dict:
             if to not in known:
                 known[to] = len(known)
                 open_.append(to)
-            table[known[state], word] = known[to], float(np.prod([move[1] for move in moves]))
+            table[known[state], word] = known[to], sum(move[1] << bit for bit, move in enumerate(moves))
     return table
 
 
-GRAMMAR = compose(_INSULTS, _THREATS, _TARGETS, _NEGATIONS, _REPORTS)
+GRAMMAR = compose(*TRANSDUCERS)
 
 
-def clause_weight(classes: list[int], weights: list[float]) -> float:
-    """What the grammar puts out over one clause; ``weights`` belong to its insults and threats."""
-    state, total = 0, 0.0
-    for word, weight in zip(classes, weights):
-        state, factor = GRAMMAR[state, word]
-        total += factor * weight
-    return total
+def clause_marks(classes: list[int]) -> list[int]:
+    """What the grammar puts out at each word of a clause."""
+    state, marks = 0, []
+    for word in classes:
+        state, mark = GRAMMAR[state, word]
+        marks.append(mark)
+    return marks
 
 
 @dataclass(frozen=True)
 class Model:
     stems: np.ndarray         # first bytes of insults as numbers, sorted
     weights: np.ndarray
+    factors: np.ndarray       # logarithm of each mark's factor
     coefficients: np.ndarray  # of the constant, the summed clause weights and the words
 
 
@@ -116,8 +121,8 @@ def _found(sorted_: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return sorted_[at] == values, at
 
 
-def text_weights(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Summed clause weights and number of words of each text."""
+def text_weights(texts: pa.Array, stems: np.ndarray, stem_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of each text's insults and threats by the grammar's output there (texts x outputs), and its words."""
     words = split_words(texts, lower=True)
     starts, ends = _trimmed(words)
     classes = np.zeros(len(starts), np.int64)
@@ -127,27 +132,30 @@ def text_weights(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]
     classes[known] = kinds[at[known]]
     weights[classes == THREAT] = 3.0
     head = words.eight[starts]
+    open_ = (classes == OTHER) | (classes == THREAT)
     for size in STEM_BYTES:
-        known, at = _found(model.stems, head & _MASKS[size])
-        known &= (ends - starts >= size) & (classes != TARGET)
-        classes[known], weights[known] = INSULT, model.weights[at[known]]
+        known, at = _found(stems, head & _MASKS[size])
+        known &= (ends - starts >= size) & open_
+        classes[known], weights[known] = INSULT, stem_weights[at[known]]
     breaks = _CLAUSE_END[words.data[words.ends - 1]] if len(starts) else np.zeros(0, bool)
     if len(starts):
         breaks[words.first[1:][words.counts > 0] - 1] = True
     clause_ends = np.flatnonzero(breaks) + 1
     clause_begins = np.concatenate([[0], clause_ends[:-1]]).astype(np.int64)
-    totals = np.zeros(len(words.counts))
+    marks = np.zeros(len(starts), np.int64)
     for k in np.unique(np.searchsorted(clause_ends, np.flatnonzero(weights), "right")).tolist():
         clause = slice(clause_begins[k], clause_ends[k])
-        totals[words.owner[clause_begins[k]]] += clause_weight(classes[clause].tolist(), weights[clause].tolist())
-    return totals, words.counts
+        marks[clause] = clause_marks(classes[clause].tolist())
+    totals = np.bincount(len(MARKS) * words.owner + marks, weights, len(MARKS) * len(words.counts))
+    return totals.reshape(-1, len(MARKS)), words.counts
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
     """Learn stems and coefficients from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     At most ``most`` labelled rows are used, picked by a digest of their id;
-    equal texts count once.  Null labels are ignored.
+    equal texts count once.  Null labels are ignored.  A stem is learned if a
+    hundredth of the toxic texts have it, so their number has a bound as well.
     """
     chosen = settled(labels.where("toxic in (0, 1)").select("doc_id", "toxic")
                      .orderBy(F.xxhash64("doc_id"), "toxic").limit(most), "labelled")
@@ -162,20 +170,21 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Model:
         F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good"))
     ratio = F.log(((F.col("bad") + 0.1) / (toxic + 1)) / ((F.col("good") + 0.5) / (other + 1)))
     learned = (counted.where((F.col("bad") >= max(3, 0.01 * toxic)) & (ratio > 1.5))
-               .select("stem", ratio.alias("weight")).orderBy(F.desc("weight"), "stem").limit(MOST_STEMS).toPandas())
+               .select("stem", ratio.alias("weight")).toPandas())
     stems = learned["stem"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(stems)
-    model = Model(stems[order], learned["weight"].to_numpy(float)[order], np.zeros(3))
+    stems, weights = stems[order], learned["weight"].to_numpy(float)[order]
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            weight, count = text_weights(rows.column("text"), model)
+            totals, count = text_weights(rows.column("text"), stems, weights)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(weight), pa.array(count.astype(float)), rows.column("toxic").cast(pa.float64())],
-                names=["weight", "words", "toxic"])
+                [pa.array(list(totals), pa.list_(pa.float64())), pa.array(count.astype(float)),
+                 rows.column("toxic").cast(pa.float64())], names=["totals", "words", "toxic"])
 
-    rows = texts.mapInArrow(features, "weight double, words double, toxic double").toPandas()
-    return Model(model.stems, model.weights, _logistic(*(rows[c].to_numpy() for c in ("weight", "words", "toxic"))))
+    rows = texts.mapInArrow(features, "totals array<double>, words double, toxic double").toPandas()
+    totals = np.array(rows["totals"].tolist()).reshape(-1, len(MARKS))
+    return Model(stems, weights, *_fitted(totals, rows["words"].to_numpy(), rows["toxic"].to_numpy()))
 
 
 def _stem_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,23 +202,42 @@ def _stem_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["stem", "toxic", "texts"])
 
 
-def _inputs(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(weight)), np.log1p(np.maximum(weight, 0)), weight / np.sqrt(words + 10.0)], axis=1)
+def _inputs(totals: np.ndarray, words: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    weight = totals @ np.exp(MARKS @ factors)
+    return np.stack([np.ones(len(weight)), np.log1p(weight), weight / np.sqrt(words + 10.0)], axis=1)
 
 
-def _logistic(weight: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Coefficients of a lightly penalised logistic regression, by Newton's method."""
-    x = _inputs(weight, words)
-    beta = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (toxic - p) - 0.1 * beta
-        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta)), slope)
-    return beta
+def _fitted(totals: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marks' factors and the coefficients under which the labels are likeliest.
+
+    Scoring steps, halved until they gain.  The penalty draws factors to the
+    usual ones and coefficients to zero.
+    """
+    marks = len(USUAL_FACTORS)
+    usual = np.concatenate([USUAL_FACTORS, np.zeros(3)])
+    penalty = np.concatenate([np.full(marks, 1.0), np.full(3, 0.1)])
+
+    def gain(at: np.ndarray) -> float:
+        logit = _inputs(totals, words, at[:marks]) @ at[marks:]
+        return float((toxic * logit - np.logaddexp(0, logit)).sum() - (penalty * (at - usual) ** 2).sum() / 2)
+
+    now = usual
+    for _ in range(100):
+        x, (_, log, linear) = _inputs(totals, words, now[:marks]), now[marks:]
+        by_weight = log / np.exp(x[:, 1]) + linear / np.sqrt(words + 10.0)
+        slopes = np.concatenate([by_weight[:, None] * ((totals * np.exp(MARKS @ now[:marks])) @ MARKS), x], axis=1)
+        p = 1 / (1 + np.exp(-np.clip(x @ now[marks:], -30, 30)))
+        step = np.linalg.solve((slopes * (p * (1 - p))[:, None]).T @ slopes + np.diag(penalty),
+                               slopes.T @ (toxic - p) - penalty * (now - usual))
+        size = next((0.5 ** k for k in range(20) if gain(now + 0.5 ** k * step) > gain(now)), 0.0)
+        now = now + size * step
+        if size * np.abs(step).max() < 1e-6:
+            break
+    return now[:marks], now[marks:]
 
 
 def _probabilities(texts: pa.Array, model: Model) -> np.ndarray:
-    x = _inputs(*text_weights(texts, model))
+    x = _inputs(*text_weights(texts, model.stems, model.weights), model.factors)
     return 1 / (1 + np.exp(-np.clip(x @ model.coefficients, -30, 30)))
 
 
