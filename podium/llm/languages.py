@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from podium.llm.tables import settled
 from podium.llm.words import Words, mixed, slices, split_words
 
-#: Labelled texts a language is learned from, at most; every text is labelled.
+#: Labelled texts a language is learned from, and their bytes together, at most; every text is labelled.
 TEXTS_PER_LANGUAGE = 250
+BYTES_PER_LANGUAGE = 8 << 20
 FEATURES = 1 << 17
 #: Words of one language in a row in the training sequences, which switch between languages.
 RUN = 40
@@ -61,7 +62,12 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Each word's label probabilities given its whole sequence.
+    """Each word's label probabilities given its whole sequence."""
+    return forward_backward(scores, first, transitions)[0]
+
+
+def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's label probabilities given its whole sequence, and given only the words up to it.
 
     ``scores`` are words x labels, ``first`` the sequences' bounds.  Sequences
     are cut into chunks; the chunks' transfer matrices are computed side by
@@ -74,7 +80,7 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
     base = np.concatenate([[0], np.cumsum(chunks)])
     total = int(base[-1])
     if not total:
-        return np.zeros((0, labels))
+        return np.zeros((0, labels)), np.zeros((0, labels))
     owner = np.repeat(np.arange(len(lengths)), chunks)
     begin = first[owner] + CHUNK * (np.arange(total) - base[owner])
     place = begin[:, None] + np.arange(CHUNK)
@@ -82,13 +88,16 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
     local = np.where(real[..., None], np.exp(scores - scores.max(1, keepdims=True))[np.minimum(place, count - 1)], 1.0)
     move = np.exp(transitions - transitions.max())
     stay = np.eye(labels)
+    opening = np.zeros((total, 1, 1), bool)
+    opening[base[:-1][chunks > 0]] = True
+    moves = [np.where(opening, stay, move)] + [move] * (CHUNK - 1)  # nothing leads to a sequence's first word
 
     def scaled(x: np.ndarray) -> np.ndarray:
         return x / x.max(axis=tuple(range(1, x.ndim)), keepdims=True)
 
     through = np.broadcast_to(stay, (total, labels, labels))
     for k in range(CHUNK):
-        stepped = scaled((through @ move) * local[:, k, None, :])
+        stepped = scaled((through @ moves[k]) * local[:, k, None, :])
         through = np.where(real[:, k, None, None], stepped, through)
     ahead, behind = np.ones((total, labels)), np.ones((total, labels))
     for k in range(1, int(chunks.max())):
@@ -98,13 +107,14 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
         behind[here] = scaled(np.einsum("cij,cj->ci", through[here + 1], behind[here + 1]))
     out = np.empty((total, CHUNK, labels))
     for k in range(CHUNK):
-        ahead = np.where(real[:, k, None], scaled((ahead @ move) * local[:, k]), ahead)
+        ahead = np.where(real[:, k, None], scaled((ahead[:, None] @ moves[k])[:, 0] * local[:, k]), ahead)
         out[:, k] = ahead
+    so_far = out[real]
     for k in range(CHUNK - 1, -1, -1):
         out[:, k] *= behind
         behind = np.where(real[:, k, None], scaled((behind * local[:, k]) @ move.T), behind)
     out = out[real]
-    return out / out.sum(1, keepdims=True)
+    return out / out.sum(1, keepdims=True), so_far / so_far.sum(1, keepdims=True)
 
 
 def train(texts: list[str], languages: list[str], passes: int = 3, seed: int = 0) -> Model:
@@ -130,7 +140,7 @@ def train(texts: list[str], languages: list[str], passes: int = 3, seed: int = 0
                             - np.repeat(np.cumsum(sizes[different]) - sizes[different], sizes[different])]
             scores = np.zeros((len(different), len(names)))
             np.add.at(scores, owner, weights[flat])
-            found = marginals(scores[local], first, transitions)
+            found, so_far = forward_backward(scores[local], first, transitions)
             error = -found
             error[np.arange(len(place)), truth[place]] += 1
             step = np.zeros_like(scores)
@@ -142,26 +152,38 @@ def train(texts: list[str], languages: list[str], passes: int = 3, seed: int = 0
             inside = np.setdiff1d(np.arange(1, len(place)), first)
             slope = np.zeros_like(transitions)
             np.add.at(slope, (truth[place][inside - 1], truth[place][inside]), 1)
-            slope -= _expected_moves(scores[local], found, inside, transitions)
+            slope -= expected_moves(found, so_far, inside, transitions)
             moved += slope ** 2
             transitions += 0.2 * slope / np.sqrt(moved)
     return Model(names, weights.astype(np.float32), transitions)
 
 
-def _expected_moves(scores: np.ndarray, found: np.ndarray, inside: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Expected label changes between neighbours, each pair conditioned on its two words' probabilities."""
-    pair = found[inside - 1][:, :, None] * found[inside][:, None, :] * np.exp(transitions - transitions.max())
-    return (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+def expected_moves(found: np.ndarray, so_far: np.ndarray, inside: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one, at the words ``inside`` their sequences.
+
+    Given a word's label, the label before it depends on the words up to there alone.
+    """
+    before = so_far[inside - 1][:, :, None] * np.exp(transitions - transitions.max())
+    return (before / before.sum(1, keepdims=True) * found[inside][:, None, :]).sum(0)
+
 
+def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE, most_bytes: int = BYTES_PER_LANGUAGE) -> Model:
+    """Learn from some texts of every language of ``docs(doc_id, text, lang)``, picked by a digest of the id.
 
-def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> Model:
-    """Learn from at most ``most`` texts of every language of ``docs(doc_id, text, lang)``, picked by a digest of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = settled(docs.where("lang is not null and text is not null").select("doc_id", "lang")
-                     .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-                     .select("doc_id", "lang").distinct(), "labelled")
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").select("text", "lang").toPandas()
-    return train(rows["text"].fillna("").tolist(), rows["lang"].tolist())
+    A language gives at most ``most`` texts with ``most_bytes`` together; no single
+    text takes more than a quarter of that, so that longer ones are passed over.
+    """
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "bytes")
+    chosen = (docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= most_bytes // 4))
+              .select("doc_id", "lang", F.octet_length("text").cast("long").alias("bytes"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+              .withColumn("upto", F.sum("bytes").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .where(F.col("upto") <= most_bytes).select("doc_id", "lang", "bytes").distinct())
+    same = [F.col("text_of.doc_id") == F.col("chosen.doc_id"), F.col("text_of.lang") == F.col("chosen.lang"),
+            F.octet_length("text_of.text") == F.col("chosen.bytes")]
+    rows = (docs.alias("text_of").join(settled(chosen, "labelled").alias("chosen"), same)
+            .select("text_of.doc_id", "text_of.text", "text_of.lang").distinct().orderBy("doc_id", "lang", "text").toPandas())
+    return train(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def text_languages(texts: pa.Array, model: Model) -> np.ndarray:
