@@ -15,8 +15,8 @@ from podium.llm.tables import settled
 
 #: Verdict and ``host/path`` prefix; the longest rule that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Endings under which names are registered one label further down.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
+#: Endings under which names are registered one label further down: a general label under a country's.
+TWO_LABEL_SUFFIX = r"(^|\.)(ac|co|com|edu|gob|gov|go|ltd|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 #: A host is blocked when its share of bad pages is above this with 95 % certainty.
 MOST_BAD = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,9 +44,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str] = RULES) ->
 
 def _levels(host: Column) -> tuple[Column, Column]:
     """Registered domain and suffix of a host, without port."""
-    labels = F.split(F.regexp_replace(host, r"(:\d*|\.)+$", ""), r"\.")
-    suffix_labels = F.when(F.array_join(F.slice(F.concat(F.array(F.lit(""), F.lit("")), labels), -2, 2), ".")
-                           .isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
+    name = F.regexp_replace(host, r"(:\d*|\.)+$", "")
+    labels = F.split(name, r"\.")
+    suffix_labels = F.when(name.rlike(TWO_LABEL_SUFFIX), 2).otherwise(1)
     last = lambda n: F.array_join(F.slice(F.reverse(labels), 1, n), ".")
     return last(suffix_labels + 1), last(suffix_labels)
 
@@ -68,33 +68,37 @@ def reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     total, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((bad or 0) + 0.5) / ((total or 0) + 1)
 
-    def shrunk(groups: DataFrame, above: Column) -> tuple[Column, Column]:
-        """Both parameters of the groups' posterior, given the share estimated above them."""
-        strength = _prior_strength(groups, overall)
+    def shrunk(groups: DataFrame) -> tuple[Column, Column]:
+        """Both parameters of the groups' posterior, given the share estimated ``above`` each."""
+        strength = _prior_strength(groups)
+        above = F.col("above")
         return above * strength + F.col("bad"), (1 - above) * strength + F.col("n") - F.col("bad")
 
-    a, b = shrunk(suffixes, F.lit(overall))
-    by_suffix = suffixes.select("suffix", (a / (a + b)).alias("above"))
-    a, b = shrunk(domains, F.col("above"))
-    by_domain = domains.join(by_suffix, "suffix").select("suffix", "domain", (a / (a + b)).alias("above"))
-    a, b = shrunk(hosts, F.col("above"))
+    suffixes = suffixes.withColumn("above", F.lit(overall))
+    a, b = shrunk(suffixes)
+    domains = domains.join(suffixes.select("suffix", (a / (a + b)).alias("above")), "suffix")
+    a, b = shrunk(domains)
+    hosts = hosts.join(domains.select("suffix", "domain", (a / (a + b)).alias("above")), ["suffix", "domain"])
+    a, b = shrunk(hosts)
     mean, weight = a / (a + b), a + b
     bound = mean - 1.645 * F.sqrt(mean * (1 - mean) / (weight + 1))
-    return hosts.join(by_domain, ["suffix", "domain"]).select(
-        "host", mean.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("bound"))
+    return hosts.select("host", mean.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("bound"))
 
 
-def _prior_strength(groups: DataFrame, share: float) -> float:
-    """Pseudo-pages a prior is worth: from the groups' variation beyond what chance gives, by moments."""
-    n, count, squares, spread = groups.where("n > 0").agg(
-        F.sum("n"), F.count("*"), F.sum(F.col("n") * F.col("n")),
-        F.sum(F.pow(F.col("bad") - F.col("n") * share, 2) / F.col("n"))).first()
-    if not count or count < 2 or n <= count:
+def _prior_strength(groups: DataFrame) -> float:
+    """Pseudo-pages a prior is worth: from how far groups stray from the shares above them beyond chance.
+
+    If pages of a group are correlated by r, the squared gap between its bad
+    pages and those expected is unit * n * (1 + (n - 1) * r) on average, where
+    unit is the variance of one page.  A prior of strength s means r = 1 / (s + 1).
+    """
+    n, above = F.col("n"), F.col("above")
+    unit = above * (1 - above)
+    gap, chance, excess = groups.where("n > 0").agg(
+        F.sum(F.pow(F.col("bad") - n * above, 2) / n), F.sum(unit), F.sum(unit * (n - 1))).first()
+    if not excess:
         return 10.0
-    unit = share * (1 - share)
-    correlation = (spread - (count - 1) * unit) / (unit * (n - squares / n - (count - 1)) + 1e-9)
-    correlation = min(max(correlation, 1e-3), 0.5)
-    return 1 / correlation - 1
+    return 1 / min(max((gap - chance) / excess, 1e-3), 0.5) - 1
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES,
