@@ -5,7 +5,8 @@ sends to each shard is drawn first, from the distribution a uniform shuffle
 would give: the table of blocks by shards is halved again and again, and each
 half's share of every shard is a hypergeometric draw.  Then each block permutes
 its rows and deals them out by its line of the table, and each shard permutes
-what it received.
+what it received: it orders its rows by a second digest, in cells of a range of
+digests each, so that no task has to hold a whole shard.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
 
-#: Rows a block holds on average at most, and the fewest blocks.
+#: Rows a block or a cell holds on average at most, and the fewest blocks.
 BLOCK_ROWS = 250_000
 FEWEST_BLOCKS = 64
 
@@ -33,43 +34,45 @@ def shuffled_shards(rows: DataFrame, key: str, shards: int, seed: int = 0) -> Da
     rows = rows.drop("shard", "slot")
     total = rows.count()
     blocks = 2 ** ceil(log2(max(FEWEST_BLOCKS, total / BLOCK_ROWS)))
-    parts = max(1, ceil(total / shards / (4 * BLOCK_ROWS)))
-    wrapped = rows.select(F.struct("*").alias("row"))
-    digest = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), F.col(f"row.`{key}`"))
-    others = F.xxhash64("row")
-    placed = wrapped.withColumn("block", F.pmod(digest("block"), F.lit(blocks)))
+    cells = 2 ** ceil(log2(max(1, total / shards / BLOCK_ROWS)))
+    blank = [F.col(f"row.`{name}`").isNull() for name in rows.columns]
+    whole = rows.select(F.struct("*").alias("row")).withColumn("mark", F.xxhash64("row", *blank))
+    digest = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), F.col(f"row.`{key}`"), "mark")
+    placed = whole.withColumn("block", F.pmod(digest("block"), F.lit(blocks)))
 
-    plan = _communication_table(placed.groupBy("block").count(), total, blocks, shards, parts, seed)
+    plan = _communication_table(placed.groupBy("block").count(), total, blocks, shards, seed)
     plan = settled(plan, "communication")
-    order = Window.partitionBy("block").orderBy(digest("first"), others)
+    order = Window.partitionBy("block").orderBy(digest("first"))
     dealt = (placed.withColumn("place", F.row_number().over(order)).join(plan, "block")
-             .select("row", _entries_below("upto", "place", shards * parts).alias("part")))
-    order = Window.partitionBy("part").orderBy(digest("second"), others)
-    shard, part = F.floor(F.col("part") / parts), F.col("part") % parts
-    size = _shard_size(shard, total, shards)
-    before = part * F.floor(size / parts) + F.least(part, size % parts)
+             .select("row", _entries_below("upto", "place", shards).alias("shard"), digest("second").alias("second")))
+    dealt = dealt.withColumn("cell", F.floor((F.shiftright("second", 32) + 2 ** 31) * cells / 2 ** 32))
+    if cells == 1:
+        before = F.lit(0)
+    else:
+        dealt = settled(dealt, "dealt")
+        sizes = dealt.groupBy("shard", "cell").count()
+        earlier = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sizes.select("shard", "cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+        dealt, before = dealt.join(settled(sizes, "cells"), ["shard", "cell"]), F.col("before")
+    order = Window.partitionBy("shard", "cell").orderBy("second")
     return dealt.withColumn("place", F.row_number().over(order)).select(
-        "row.*", shard.cast("int").alias("shard"), (before + F.col("place") - 1).cast("long").alias("slot"))
+        "row.*", F.col("shard").cast("int").alias("shard"), (before + F.col("place") - 1).cast("long").alias("slot"))
 
 
 def _shard_size(shard: Column, total: int, shards: int) -> Column:
-    return F.lit(total // shards) + F.when(shard < total % shards, 1).otherwise(0)
+    return (F.lit(total // shards) + F.when(shard < total % shards, 1).otherwise(0)).cast("long")
 
 
-def _communication_table(counts: DataFrame, total: int, blocks: int, shards: int, parts: int, seed: int) -> DataFrame:
-    """Per block the running totals of the rows it sends to each part of each shard: ``(block, upto)``."""
+def _communication_table(counts: DataFrame, total: int, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Per block the running totals of the rows it sends to each shard: ``(block, upto)``."""
     spark = counts.sparkSession
     every = spark.range(blocks).withColumnRenamed("id", "block").join(counts, "block", "left")
     sizes = F.transform(F.array_sort(F.collect_list(F.struct("block", F.coalesce("count", F.lit(0)).alias("n")))),
                         lambda x: x["n"].cast("long"))
 
-    def room(part: Column) -> Column:
-        size = _shard_size(F.floor(part / parts), total, shards)
-        return (F.floor(size / parts) + F.when(part % parts < size % parts, 1).otherwise(0)).cast("long")
-
     table = every.agg(sizes.alias("sizes")).select(
         F.lit(0).cast("long").alias("block"), "sizes",
-        F.transform(F.sequence(F.lit(0), F.lit(shards * parts - 1)), room).alias("room"))
+        F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda k: _shard_size(k, total, shards)).alias("room"))
     half = F.floor(F.size("sizes") / 2).cast("int")
     first = F.slice("sizes", F.lit(1), half)
     left = _dealt("room", _total(first), F.xxhash64(F.lit(seed), F.size("sizes"), "block"))
@@ -91,7 +94,7 @@ def _total(numbers: Column) -> Column:
 
 
 def _dealt(room: str, draws: Column, seed: Column) -> Column:
-    """Draw ``draws`` rows from all that have ``room`` in some part: how many of each part, as an array."""
+    """Draw ``draws`` rows from all that have ``room`` in some shard: how many of each shard, as an array."""
     def step(state: Column, part: Column) -> Column:
         left = state["draws"] - state["last"]
         return F.struct(

@@ -1,5 +1,6 @@
 """Scoring, sampling and filtering operators on small rows (all texts and hosts are made up)."""
 
+import itertools
 import math
 import random
 import re
@@ -31,6 +32,21 @@ def test_shards_are_exact_uniform_and_repeatable(spark):
     assert shards.shuffled_shards(rows.limit(3), "id", 40).count() == 3
 
 
+@pytest.mark.parametrize("block_rows", [20, 10 ** 6])
+def test_large_shards_are_numbered_in_cells(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(shards, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(shards, "FEWEST_BLOCKS", 128)
+    rows = spark.range(2000).selectExpr("if(id < 700, null, id) as key", "id as cell", "if(id % 2 = 0, 'x', null) as text")
+    found = shards.shuffled_shards(rows, "key", 3, seed=4)
+    assert found.columns == ["key", "cell", "text", "shard", "slot"]
+    places = {r.cell: (r.shard, r.slot) for r in found.collect()}
+    assert sorted(places.values()) == [(k, n) for k, size in enumerate((667, 667, 666)) for n in range(size)]
+    again = {r.cell: (r.shard, r.slot) for r in shards.shuffled_shards(rows.repartition(5), "key", 3, seed=4).collect()}
+    assert again == places
+    monkeypatch.setattr(shards, "BLOCK_ROWS", 30)  # as many blocks, other cells: the order stays
+    assert {r.cell: (r.shard, r.slot) for r in shards.shuffled_shards(rows, "key", 3, seed=4).collect()} == places
+
+
 def test_hypergeometric_draws_follow_the_distribution(spark):
     number = lambda n: F.lit(n).cast("long")
     draw = shards._hypergeometric(number(30), number(12), number(10), F.xxhash64("id"))
@@ -84,8 +100,41 @@ def test_url_rules_and_reputation(spark):
     assert {r.verdict for r in hosts.judge_urls(pages, outcomes.limit(0)).where("rule is null").collect()} == {"allow"}
 
 
+def test_host_posteriors_equal_a_plain_computation(spark):
+    rng = random.Random(5)
+    names = [f"{'abc'[i % 3]}.site{i % 7}.{['com', 'co.uk', 'org'][i % 7 % 3]}" for i in range(21)] + ["lone.de"]
+    pages = [(i, rng.choice(names)) for i in range(900)] + [(900, "unseen.org")]
+    bad = {i: int(rng.random() < (0.8 if "site1" in name else 0.2)) for i, name in pages[:700]}
+    found = hosts.reputations(spark.createDataFrame(pages, "page_id long, host string"),
+                              spark.createDataFrame(list(bad.items()), "page_id long, bad int")).collect()
+
+    suffix = lambda host: "co.uk" if host.endswith(".co.uk") else host.split(".")[-1]
+    domain = lambda host: ".".join(host.split(".")[-2 - suffix(host).count("."):])
+    above = {None: (sum(bad.values()) + 0.5) / (len(bad) + 1)}
+    for level, parent in ((suffix, lambda host: None), (domain, suffix), (lambda host: host, domain)):
+        groups = {}
+        for i, host in pages:
+            group = groups.setdefault(level(host), [above[parent(host)], 0, 0])
+            group[1] += i in bad
+            group[2] += bad.get(i, 0)
+        seen = [(m, n, k) for m, n, k in groups.values() if n]
+        gap = sum((k - n * m) ** 2 / n - m * (1 - m) for m, n, k in seen)
+        alike = min(max(gap / sum(m * (1 - m) * (n - 1) for m, n, k in seen), 1e-3), 0.5)
+        strength = 1 / alike - 1
+        above = {name: (m * strength + k) / (strength + n) for name, (m, n, k) in groups.items()}
+        weight = {name: strength + n for name, (m, n, k) in groups.items()}
+    assert {r.host: r.bad_share for r in found} == pytest.approx(above)
+    limits = {h: max(0, m - 1.645 * math.sqrt(m * (1 - m) / (weight[h] + 1))) for h, m in above.items()}
+    assert {r.host: r.bound for r in found} == pytest.approx(limits)
+    no_pages = spark.createDataFrame([], "page_id long, url string")
+    assert hosts.judge_urls(no_pages, spark.createDataFrame(list(bad.items()), "page_id long, bad int")).collect() == []
+
+
 def test_grammar_reads_clauses():
-    weigh = lambda *classes: toxicity.clause_weight(list(classes), [3.0 * (c in (toxicity.INSULT, toxicity.THREAT)) for c in classes])
+    def weigh(*classes):
+        factors = np.exp(toxicity.MARKS @ toxicity.USUAL_FACTORS)[toxicity.clause_marks(list(classes))]
+        return sum(3.0 * f for f, c in zip(factors, classes) if c in (toxicity.INSULT, toxicity.THREAT))
+
     plain = weigh(toxicity.INSULT)
     assert weigh(toxicity.TARGET, toxicity.OTHER, toxicity.INSULT) > plain
     assert weigh(toxicity.NEGATION, toxicity.INSULT) < plain
@@ -111,6 +160,63 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.score(odd, none).count() == 4
 
 
+def test_labels_teach_what_negation_and_reports_are_worth(spark):
+    rng = random.Random(2)
+    calm = ["river", "stone", "market", "window", "sings", "garden", "letter"]
+    forms = ["you grumblefoot", "never a grumblefoot", "anna said grumblefoot", *["river"] * 9]  # an invented insult
+    rows = []
+    for i in range(1200):
+        text = [*rng.choices(calm, k=20), ".", *rng.choices(calm, k=3), forms[i % 12] + ",", *rng.choices(calm, k=15), str(i)]
+        rows.append((i, " ".join(text), int(i % 12 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 900").select("doc_id", "toxic"))
+    found = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert all((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i >= 900)
+
+    # Read word by word, the grammar gives the same scores.
+    stems = {int(s).to_bytes(8, "little").rstrip(b"\0"): w for s, w in zip(model.stems, model.weights)}
+    idle, targeted, negated, reported = np.exp(model.factors)
+    kinds = {word: kind for kind, text in toxicity.LEXICON.items() for word in text.split()}
+    for i, text, _ in rows[:60]:
+        total = 0.0
+        for clause in re.split(r"(?<=[.,;:!?])\s", text):
+            words = [w.strip(".,") or w for w in clause.split()]
+            near = lambda kind, at, reach: any(kinds.get(w) == kind for w in words[max(0, at - reach): at])
+            for at, word in enumerate(words):
+                known = [w for size in toxicity.STEM_BYTES if len(word) >= size and (w := stems.get(word.encode()[:size]))]
+                if known and word not in kinds:
+                    total += (known[-1] * (targeted if near(toxicity.TARGET, at, 5) else 1)
+                              * (negated if near(toxicity.NEGATION, at, 2) else 1) * (reported if near(toxicity.REPORT, at, 99) else 1))
+        logit = model.coefficients @ [1, math.log1p(total), total / math.sqrt(len(text.split()) + 10)]
+        assert found[i] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_expected_label_changes_equal_enumeration():
+    rng = np.random.default_rng(3)
+    scores, moves, first = rng.normal(size=(9, 3)), rng.normal(size=(3, 3)), np.array([0, 4, 5, 9])
+    found, so_far = languages.forward_backward(scores, first, moves)
+    inside = np.array([1, 2, 3, 6, 7, 8])
+    expected = np.zeros((3, 3))
+    for a, b in zip(first, first[1:]):
+        paths = list(itertools.product(range(3), repeat=int(b - a)))
+        chances = np.array([math.exp(sum(scores[a + i, x] for i, x in enumerate(p)) + sum(moves[x] for x in zip(p, p[1:])))
+                            for p in paths])
+        for path, chance in zip(paths, chances / chances.sum()):
+            for pair in zip(path, path[1:]):
+                expected[pair] += chance
+    assert np.allclose(languages.expected_moves(found, so_far, inside, moves), expected)
+
+
+def test_language_training_texts_are_bounded_in_bytes(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "laro" * (i + 1), "xy"[i % 2]) for i in range(40)] + [(50, None, "x"), (51, "a", None)],
+                                 "doc_id long, text string, lang string")
+    monkeypatch.setattr(languages, "train", lambda texts, named: list(zip(texts, named)))
+    chosen = languages.fit(docs, most=15, most_bytes=400)
+    for lang in "xy":
+        sizes = [len(t) for t, named in chosen if named == lang]
+        assert 3 <= len(sizes) <= 15 and sum(sizes) <= 400 and max(sizes) <= 100
+
+
 def test_marginals_equal_one_long_pass():
     rng = np.random.default_rng(0)
     scores, moves, first = rng.normal(size=(300, 3)), rng.normal(size=(3, 3)), np.array([0, 0, 1, 40, 104, 300])
@@ -118,7 +224,7 @@ def test_marginals_equal_one_long_pass():
     for a, b in zip(first, first[1:]):
         ahead, behind = np.ones((b - a, 3)), np.ones((b - a, 3))
         for i in range(b - a):
-            ahead[i] = (ahead[i - 1] if i else np.ones(3)) @ np.exp(moves) * np.exp(scores[a + i])
+            ahead[i] = (ahead[i - 1] @ np.exp(moves) if i else 1) * np.exp(scores[a + i])
             ahead[i] /= ahead[i].sum()
         for i in range(b - a - 2, -1, -1):
             behind[i] = np.exp(moves) @ (np.exp(scores[a + i + 1]) * behind[i + 1])
