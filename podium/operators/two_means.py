@@ -131,6 +131,13 @@ def reduce_by_score(features: DataFrame, draws: tuple[int, int] = SEED_DRAWS) ->
     )
 
 
+def users_digest(reduced: DataFrame) -> str:
+    """A digest of the clustered users' scores and features, whatever their order."""
+    row = F.xxhash64("score", "n", *[f"sum_{c}" for c in FEATURE_COLUMNS], "first_1", "first_2")
+    count, total = reduced.agg(F.count(F.lit(1)), F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0))).first()
+    return f"{count}:{total}"
+
+
 def round_stats(reduced: DataFrame, state: State, previous: State | None) -> RoundStats:
     """Sizes and truncated-mean centres of ``state``'s assignment, and how many
     users it moved relative to ``previous``."""
@@ -209,6 +216,10 @@ class TwoMeansFit:
 class RoundLog:
     """Where a run records each finished round so that a stopped run can resume."""
 
+    def open_for(self, users: str) -> None:
+        """Tie the log to the users clustered, named by a digest; a log of others is refused."""
+        raise NotImplementedError
+
     def save(self, round_no: int, state: State, centres: dict[int, Centre] | None) -> None:
         raise NotImplementedError
 
@@ -263,6 +274,8 @@ def round_table(reduced: DataFrame) -> DataFrame:
 
 
 def _fit(feats, reduced, seeds, max_iter, round_log, stop_after_round) -> TwoMeansFit:
+    if round_log is not None:
+        round_log.open_for(users_digest(reduced))
     resumed = round_log.latest() if round_log is not None else None
     if resumed is not None:
         start, state, start_centres = resumed

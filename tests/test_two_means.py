@@ -169,6 +169,8 @@ def test_resume_from_any_round_gives_the_unbroken_result(spark, tmp_path):
         assert assignment(resumed) == assignment(unbroken)
         assert centre_tuples(resumed) == centre_tuples(unbroken)
         assert resumed.sizes == unbroken.sizes
+    with pytest.raises(ValueError, match="other users"):
+        two_means.fit_two_means(frame(spark, points | {5: (8, 0, 0, 0)}), round_log=log)
 
 
 def test_round_table_is_compact_and_cut_from_its_lineage(spark):
