@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.tables import settled
@@ -42,7 +42,7 @@ GROUP_BYTES = 64 << 20
 #: Spans a task gathers before it sends them on.
 _SPANS = 1 << 20
 _SLICE = 4 << 20
-_PIECE = 1 << 23
+_PIECE = 1 << 19
 _WINDOW = LENGTH - GRAM + 1
 _PLACE_SHIFT = np.uint64(64 - (PLACES.bit_length() - 1))
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -63,7 +63,7 @@ def _blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         lowest = np.minimum(lowest[: n - _WINDOW + 1], lowest[_WINDOW - 16: n - 15])
         anchor = (lowest & np.uint64(0xFFFFFF)).astype(np.int64)
         at = np.arange(begin, begin + len(anchor))
-        text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[at]
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, begin, begin + len(anchor))))
         fits = at + LENGTH <= offsets[text + 1]
         change = np.ones(len(anchor), bool)
         change[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
@@ -99,22 +99,20 @@ def _repeated_anchors(docs: DataFrame) -> tuple[list[bytes], np.ndarray]:
                                              names=["range", "places"])
 
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, slices_ = {}, {}
-        for batch in batches:
-            for k, part in zip(batch.column("range").to_pylist(), batch.column("places").to_pylist()):
+        rows = ((k.as_py(), part.as_py()) for batch in batches for k, part in zip(batch.column("range"), batch.column("places")))
+        for k, parts in groupby(rows, key=itemgetter(0)):
+            count, slices_ = np.zeros(width, np.uint32), 0
+            for _, part in parts:
                 places = np.cumsum(restored(part, np.uint32), dtype=np.uint32)
-                count = held.setdefault(k, np.zeros(width, np.uint32))
                 count[places >> 1] += 1 + ((places & 1) << 24)
-                slices_[k] = slices_.get(k, 0) + 1
-        for k, count in held.items():
-            found = count & 0xFFFFFF
-            hot = np.flatnonzero(found > max(HOT_SHARE * slices_[k], 8)) + k * width
+                slices_ += 1
+            hot = np.flatnonzero((count & 0xFFFFFF) > max(HOT_SHARE * slices_, 8)) + k * width
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k]), pa.array([zlib.compress(np.packbits(count > 1, bitorder="little"), 1)], pa.binary()),
                  pa.array([hot])], names=["range", "bits", "hot"])
 
     parts = (docs.select("text").mapInArrow(seen, "range long, places binary").repartition(RANGES, "range")
-             .mapInArrow(joined, "range long, bits binary, hot array<long>"))
+             .sortWithinPartitions("range").mapInArrow(joined, "range long, bits binary, hot array<long>"))
     bits = [zlib.compress(bytes(width // 8), 1)] * RANGES
     hot = [np.zeros(0, np.int64)]
     for row in parts.toLocalIterator():
@@ -145,9 +143,11 @@ def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
 def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
     """``(doc_id, begin, end)``: where the bytes covered by windows that also start in a smaller ``doc_id`` lie.
 
-    One row a document that has any, with the bounds of its spans in order;
-    they neither touch nor overlap.  ``text_size`` is the bytes of all texts;
-    it sets the number of buckets.
+    Takes ``docs(doc_id, text, version)``; the version tells apart different
+    texts under one ``doc_id`` and is added to their bounds, shifted by 32 bits.
+    One row a ``doc_id`` that has any spans, with their bounds in order; they
+    neither touch nor overlap.  ``text_size`` is the bytes of all texts; it sets
+    the number of buckets.
     """
     buckets = max(64, text_size // BUCKET_BYTES)
     groups = max(64, text_size // GROUP_BYTES)
@@ -155,10 +155,12 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
 
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges, hot, splitters = shared.value
-        bits = np.frombuffer(b"".join(map(zlib.decompress, ranges)), np.uint8)
+        bits = np.empty(PLACES // 8, np.uint8)
+        for part, packed_bits in zip(np.split(bits, RANGES), ranges):
+            part[:] = np.frombuffer(zlib.decompress(packed_bits), np.uint8)
         for rows in slices(batches, most_bytes=_SLICE):
             data, offsets = text_bytes(rows.column("text"))
-            ids = rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            ids, version = (rows.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("doc_id", "version"))
             first, count, anchor, digest = _blocks(data, offsets)
             place = _place(digest).astype(np.int64)
             kept = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
@@ -181,7 +183,7 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
             new[1:] = digest[order][1:] != digest[order][:-1]
             least = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             copy = order[doc[order] > least]
-            begin = first - offsets[text]
+            begin = first - offsets[text] + (version[text] << 32)
             yield _covered(_merged(doc[copy], begin[copy], begin[copy] + count[copy] + LENGTH - 1))
             order = order[doc[order] == least]
             order = order[np.lexsort((eight[first[order] + LENGTH // 2].byteswap(), bucket[order]))]
@@ -215,7 +217,7 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
         if size:
             yield _grouped(held, groups)
 
-    packed = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+    packed = docs.where("doc_id is not null").select("doc_id", "text", "version").mapInArrow(
         suffixes, "bucket long, doc binary, begin binary, size binary, bytes binary")
     route = F.when(F.col("bucket") < 0, F.xxhash64("doc")).otherwise(F.col("bucket"))
     return (packed.repartition(route).sortWithinPartitions("bucket")
@@ -225,12 +227,13 @@ def repeated_spans(docs: DataFrame, text_size: int) -> DataFrame:
 
 
 def _merged(doc: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Spans by document and place, those that touch or overlap made one: rows of documents, begins and ends."""
+    """Spans by text and place, those that touch or overlap made one: rows of documents, begins and ends."""
     order = np.lexsort((begin, doc))
     doc, begin, end = doc[order], begin[order], end[order]
     new = np.ones(len(doc), bool)
-    new[1:] = doc[1:] != doc[:-1]
-    base = np.cumsum(new) << 32  # keeps the documents apart; a text is shorter
+    version = begin >> 32
+    new[1:] = (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
+    base = (np.cumsum(new) - version) << 32  # keeps the texts apart; each is shorter
     reach = np.maximum.accumulate(base + end)
     new[1:] |= (base + begin)[1:] > reach[:-1]
     opens = np.flatnonzero(new)
@@ -302,24 +305,31 @@ def _matches(rows: list[dict]) -> np.ndarray:
     size = size.astype(np.int64)
     eight = lanes(text)
     stored = np.cumsum(size + LENGTH - 1) - (size + LENGTH - 1)
-    # Of equal blocks only that of the smallest document is sorted; it covers the others.
+    # Of equal blocks only one of the smallest document is sorted.  It covers those of other documents,
+    # and what is found for it also holds for the document's own repeats.
     digest = _content(eight, stored, stored + size + LENGTH - 1)
     order = np.lexsort((doc, digest))
     new = np.ones(len(order), bool)
     new[1:] = digest[order][1:] != digest[order][:-1]
-    least = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    copy, rest = order[doc[order] > least], np.sort(order[new])
+    sorted_one = np.empty(len(order), np.int64)
+    sorted_one[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copy, rest = np.flatnonzero(doc > doc[sorted_one]), np.sort(order[new])
     copies = np.stack([doc[copy], begin[copy], begin[copy] + size[copy] + LENGTH - 1])
-    doc, begin, size, stored = (x[rest] for x in (doc, begin, size, stored))
-    block = np.repeat(np.arange(len(doc)), size)
-    suffix = _spread(stored, size)
-    start = _spread(begin, size)
+    suffix = _spread(stored[rest], size[rest])
+    owner = np.repeat(doc[rest], size[rest])
     order, group = multikey_sorted(eight, suffix)
     least = np.full(len(suffix), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, doc[block[order]])
+    np.minimum.at(least, group, owner[order])
     hit = np.zeros(len(suffix), bool)
-    hit[order] = doc[block[order]] > least[group]
-    hit = np.flatnonzero(hit)
+    hit[order] = owner[order] > least[group]
+    first = np.zeros(len(doc), np.int64)
+    first[rest] = np.cumsum(size[rest]) - size[rest]
+    some = np.flatnonzero((doc == doc[sorted_one]) & (np.add.reduceat(hit, first[rest], dtype=np.int64) > 0)[
+        np.searchsorted(rest, sorted_one)])
+    doc, begin, size, first = doc[some], begin[some], size[some], first[sorted_one[some]]
+    block = np.repeat(np.arange(len(doc)), size)
+    start = _spread(begin, size)
+    hit = np.flatnonzero(hit[_spread(first, size)])
     new = np.ones(len(hit), bool)
     new[1:] = (np.diff(hit) != 1) | (np.diff(block[hit]) != 0)
     opens = np.flatnonzero(new)
@@ -347,26 +357,46 @@ def multikey_sorted(eight: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray,
     return order, group
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text, version)``: different texts under one ``doc_id`` are numbered from 0."""
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = docs.select("doc_id", "text")
+    keys = docs.where("doc_id is not null").select("doc_id", digest.alias("digest"))
+    several = keys.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
+    several = settled(several.select("doc_id"), "several-texts")
+    if several.isEmpty():
+        return docs.withColumn("version", F.lit(0).cast("long"))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest")) - 1
+    versions = settled(keys.join(several, "doc_id").distinct().withColumn("version", number.cast("long")), "versions")
+    return docs.withColumn("digest", digest).join(versions, ["doc_id", "digest"], "left").select(
+        "doc_id", "text", F.coalesce("version", F.lit(0)).cast("long").alias("version"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` per row of ``docs(doc_id, text)``.
 
     Removes each byte covered by a string of 50 bytes that also starts in a
     document with a smaller ``doc_id``, judged on the input.  ``kept`` holds the
     remaining bytes.  Null texts count as empty.  Rows without a ``doc_id`` are
-    returned whole; equal rows stay alike, as neither has the smaller id.
+    returned whole; rows under one ``doc_id`` are cut each by its own text, as
+    neither has the smaller id.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = _versions(docs)
     spans = settled(repeated_spans(docs, size), "spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, most_bytes=_SLICE):
             data, offsets = text_bytes(rows.column("text"))
             change = np.zeros(len(data) + 1, np.int64)
+            version = rows.column("version").to_numpy()
             for name, way in (("begin", 1), ("end", -1)):
                 lists = rows.column(name)
                 owner = np.repeat(np.arange(len(rows)), lists.value_lengths().fill_null(0).to_numpy())
-                at = np.minimum(lists.flatten().to_numpy() + offsets[owner], offsets[owner + 1])
-                np.add.at(change, at, way)
+                at = lists.flatten().to_numpy() - (version[owner] << 32)
+                own = (at >= 0) & (at < 1 << 32)
+                np.add.at(change, np.minimum(at + offsets[owner], offsets[owner + 1])[own], way)
             gone = np.cumsum(change)[:-1] > 0
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -378,6 +408,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 [rows.column("doc_id"), pa.array(np.diff(offsets)), pa.array(total(gone)), pa.array(total(opens)),
                  kept.cast(pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
+    return docs.join(spans, "doc_id", "left").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -102,6 +102,31 @@ def test_passages_equal_brute_force(documents):
     assert any(removed for _, removed, _, _ in expected.values())
 
 
+def without_covered_bytes(rows):
+    first = {}
+    for doc_id, text in rows:
+        for at in range(len(text) - 49):
+            first[text[at:at + 50]] = min(first.get(text[at:at + 50], doc_id), doc_id)
+    for doc_id, text in rows:
+        gone = {at + k for at in range(len(text) - 49) if first[text[at:at + 50]] < doc_id for k in range(50)}
+        yield doc_id, "".join(c for at, c in enumerate(text) if at not in gone)
+
+
+@pytest.mark.parametrize("ids", [range(120), [k % 50 for k in range(120)]], ids=["own ids", "shared ids"])
+def test_passages_that_a_text_repeats_itself(spark, ids):
+    rng = random.Random(1)
+    source = "".join(rng.choices("abcdefgh ", k=2500))
+    rows = []
+    for doc_id in ids:
+        parts = []
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(2300)
+            parts += [source[at:at + rng.randint(20, 200)]] * rng.choice([1, 2]) + ["".join(rng.choices("xyz", k=5))]
+        rows.append((doc_id, "".join(parts)))
+    found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(40)).collect()
+    assert sorted((r.doc_id, r.kept.decode()) for r in found) == sorted(without_covered_bytes(rows))
+
+
 def test_leaks_equal_brute_force(spark, documents):
     rng = random.Random(2)
     long = [r for r in documents.collect() if len(words(r.text)) > 40]
