@@ -1,10 +1,9 @@
 """Quality rules: repeated-phrase and length checks, then an n-gram perplexity band per language.
 
-The language model is a modified Kneser-Ney model of ``ORDER`` characters over an
-alphabet of 64 classes: letters a to z, capitals, digits, each common mark and
-symbol on its own, and the bytes of other letters in fourteen classes.  Spark counts
-the n-grams of every different text.  A language has at most 64 ** 3 of them however
-large the corpus grows, so its model always fits in memory: sorted keys with their
+The language model is a modified Kneser-Ney model of ``ORDER`` bytes of UTF-8.  Every
+byte stands for itself, so no two characters are taken for the same.  Spark counts the
+n-grams of every different text.  A language has at most 256 ** 3 of them however large
+the corpus grows, so its model always fits in memory: sorted keys with their
 log-probabilities.
 
 A text is judged by the median of its windows of ``WINDOW`` bytes, so a foreign quote
@@ -13,7 +12,7 @@ or a serial number does not condemn it, while marks after every word do.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from statistics import NormalDist
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from podium.llm.tables import settled
 from podium.llm.words import mixed, slices, span_digests, split_words, sums, text_bytes
 
-ORDER, BITS = 3, 6
+ORDER, BITS = 3, 8
 WINDOW = 100
 SYMBOLS = b"#[*$%&|<>]"
 FEWEST_WORDS = 50
@@ -38,25 +37,11 @@ TOLERATED_LOSS = 0.02
 USUAL_SPREAD, USUAL_TEXTS = 0.2, 20
 
 _CLASSES = 1 << BITS
-_CODES = _CLASSES ** ORDER
-_START = _CLASSES - 1
-
-
-def _alphabet() -> np.ndarray:
-    """The class of every byte."""
-    classes = np.full(256, 62, np.uint8)                    # controls and rare marks
-    classes[ord("a"): ord("z") + 1] = np.arange(26)
-    classes[ord("0"): ord("9") + 1] = 26
-    classes[[32, *range(9, 14)]] = 27
-    classes[ord("\n")] = 28
-    marks = b".,;:!?'\"()-#$%&*|<>"
-    classes[list(marks)] = 29 + np.arange(len(marks))
-    classes[0x80:] = 48 + np.arange(128) % 13               # bytes of letters beyond ASCII
-    classes[ord("A"): ord("Z") + 1] = 61
-    return classes
-
-
-_CLASS = _alphabet()
+_CONTEXTS = _CLASSES ** (ORDER - 1)
+#: Stands before a text; UTF-8 has no such byte.
+_START = 0xFF
+#: N-grams a task gathers before it adds them up.
+_HELD = 1 << 20
 
 
 def text_measures(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -108,7 +93,7 @@ def _in_repeats(words, size: int) -> np.ndarray:
 def _ngram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at every byte, each text preceded by start marks, and the texts' offsets."""
     data, offsets = text_bytes(texts)
-    classes = _CLASS[data].astype(np.int32)
+    classes = data.astype(np.int32)
     codes = classes.copy()
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets)) if len(data) else np.zeros(0, int)
     for back in range(1, ORDER):
@@ -122,25 +107,30 @@ def _ngram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """``(lang, ngram, n)`` over all texts of ``docs(text, lang)``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str | None, np.ndarray] = {}
+        held: dict[str | None, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
         for rows in slices(batches):
             for lang, part in _by_language(rows):
-                if lang not in totals and len(totals) == 16:
-                    yield from map(_sparse, totals.items())
-                    totals = {}
-                codes = _ngram_codes(part.column("text"))[0]
-                totals[lang] = totals.get(lang, 0) + np.bincount(codes, minlength=_CODES)
-        yield from map(_sparse, totals.items())
+                seen = np.unique(_ngram_codes(part.column("text"))[0], return_counts=True)
+                held.setdefault(lang, []).append(seen)
+                size += len(seen[0])
+            if size > _HELD:
+                yield from map(_added, held.items())
+                held, size = {}, 0
+        yield from map(_added, held.items())
 
     counted = docs.select("lang", "text").mapInArrow(run, "lang string, ngram int, n long")
     return counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
-def _sparse(item: tuple[str | None, np.ndarray]) -> pa.RecordBatch:
-    lang, counts = item
-    seen = np.flatnonzero(counts)
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
-                                       pa.array(counts[seen].astype(np.int64))], names=["lang", "ngram", "n"])
+def _added(item: tuple[str | None, list[tuple[np.ndarray, np.ndarray]]]) -> pa.RecordBatch:
+    """One language's n-grams, each once with the sum of its counts."""
+    lang, parts = item
+    ngrams, counts = (np.concatenate(x) for x in zip(*parts))
+    seen, place = np.unique(ngrams, return_inverse=True)
+    total = np.bincount(place, counts, len(seen)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(total)],
+                                      names=["lang", "ngram", "n"])
 
 
 def _by_language(rows: pa.RecordBatch) -> Iterator[tuple[str | None, pa.RecordBatch]]:
@@ -154,43 +144,52 @@ class Model:
     """One language's n-gram probabilities: what was seen in sorted arrays, the rest by shorter context."""
 
     keys: np.ndarray      # n-grams seen, sorted
-    logs: np.ndarray      # log-probability of each one's last character
+    logs: np.ndarray      # log-probability of each one's last byte
     backoff: np.ndarray   # per context, log of the share left for unseen n-grams
-    lower: np.ndarray     # log-probability of the last character after one character less
+    lower: np.ndarray     # log-probability of the last byte after one byte less
+
+    def lookup(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from any n-grams to their log-probabilities.
 
-    def every_log(self) -> np.ndarray:
-        """Log-probabilities of all possible n-grams, for look-up by position."""
-        codes = np.arange(_CODES)
-        logs = self.backoff[codes >> BITS] + self.lower[codes & (_CLASSES ** (ORDER - 1) - 1)]
-        logs[self.keys] = self.logs
-        return logs
+        Its table has a row for each context seen and, for all others, one for each context that is one byte shorter.
+        """
+        lower = self.lower.reshape(-1, _CLASSES)
+        seen = np.unique(self.keys >> BITS)
+        row = len(seen) + np.arange(_CONTEXTS) % len(lower)
+        row[seen] = np.arange(len(seen))
+        table = np.concatenate([self.backoff[seen, None] + lower[seen % len(lower)], lower])
+        table[row[self.keys >> BITS], self.keys & (_CLASSES - 1)] = self.logs
+        return lambda codes: table[row[codes >> BITS], codes & (_CLASSES - 1)]
 
 
 def kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> Model:
     """Estimate a modified Kneser-Ney model from the n-grams seen (sorted) and their counts.
 
     The highest order uses the counts, lower orders the number of different
-    characters seen before; one, two and more sightings have their own
+    bytes seen before; one, two and more sightings have their own
     discounts, and what is discounted goes to the next lower order.
     """
     prob = np.full(_CLASSES, 1 / _CLASSES)
     for order in range(1, ORDER + 1):
         if order == ORDER:
-            table = np.bincount(ngrams, counts, _CODES)
+            keys, table = ngrams, counts
         else:
-            seen = np.unique(ngrams & (_CLASSES ** (order + 1) - 1))
-            table = np.bincount(seen & (_CLASSES ** order - 1), minlength=_CLASSES ** order).astype(float)
+            longer = np.unique(ngrams & (_CLASSES ** (order + 1) - 1))
+            keys, table = np.unique(longer & (_CLASSES ** order - 1), return_counts=True)
         lower = prob
         n1, n2, n3, n4 = ((table == k).sum() + 0.5 for k in (1, 2, 3, 4))
         share = n1 / (n1 + 2 * n2)
         discounts = np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3],
                             [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
-        cut = discounts[np.minimum(table, 3).astype(int)].reshape(-1, _CLASSES)
-        table = table.reshape(-1, _CLASSES)
-        total = table.sum(1, keepdims=True)
-        left = np.where(total > 0, cut.sum(1, keepdims=True) / np.maximum(total, 1), 1)
-        prob = ((table - cut) / np.maximum(total, 1) + left * np.resize(lower, table.shape)).ravel()
-    return Model(ngrams, np.log(prob[ngrams]), np.log(left.ravel()), np.log(lower))
+        cut = discounts[np.minimum(table, 3)]
+        context = keys >> BITS
+        total, freed = (np.bincount(context, x, _CLASSES ** (order - 1)) for x in (table, cut))
+        left = np.where(total > 0, freed / np.maximum(total, 1), 1)
+        seen = (table - cut) / total[context] + left[context] * lower[keys & (len(lower) - 1)]
+        if order < ORDER:
+            prob = (left[:, None] * np.resize(lower, (len(left), _CLASSES))).ravel()
+            prob[keys] = seen
+    return Model(ngrams, np.log(seen), np.log(left), np.log(prob))
 
 
 def fit(docs: DataFrame) -> dict[str | None, Model]:
@@ -239,13 +238,13 @@ def _window_medians(loss: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 def measured(docs: DataFrame, models: dict[str | None, Model]) -> DataFrame:
     """``docs(doc_id, text, lang)`` as the measures of each text and its typical log-loss a byte, null if it has none."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = lru_cache(8)(lambda lang: models[lang].every_log())
+        log_of = lru_cache(4)(lambda lang: models[lang].lookup())
         for rows in slices(batches):
             for lang, part in _by_language(rows):
                 measures = text_measures(part.column("text"))
                 codes, offsets = _ngram_codes(part.column("text"))
                 # A language may be known only by copies of a text that counts elsewhere.
-                loss, windows = _window_medians(-tables(lang)[codes] if lang in models else np.zeros(len(codes)), offsets)
+                loss, windows = _window_medians(-log_of(lang)(codes) if lang in models else np.zeros(len(codes)), offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("lang"), pa.array(loss, mask=np.diff(offsets) == 0), pa.array(windows),
                      *(pa.array(x.astype(np.int64)) for x in measures.values())],

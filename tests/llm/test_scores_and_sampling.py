@@ -321,9 +321,21 @@ def test_text_measures_equal_brute_force(spark):
 
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(2)
-    ngrams, counts = np.unique(rng.integers(0, 64 ** 3, 5000) % 40000, return_counts=True)
-    logs = perplexity.kneser_ney(ngrams, counts).every_log()
-    assert np.allclose(np.exp(logs).reshape(-1, 64).sum(1), 1)
+    ngrams, counts = np.unique(rng.integers(0, 256 ** 3, 5000) % 40000, return_counts=True)
+    logs = perplexity.kneser_ney(ngrams, counts).lookup()(np.arange(256 ** 3))
+    assert np.allclose(np.exp(logs).reshape(-1, 256).sum(1), 1)
+
+
+def test_every_character_counts_for_itself(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("абвгдежзи", k=rng.randint(2, 9))) for _ in range(50)]
+    text = lambda: " ".join(rng.choices(words, k=150))
+    rows = [(i, text()) for i in range(200)]
+    # Made-up texts in which three usual letters are replaced by ones that do not occur elsewhere.
+    rows += [(300 + i, text().translate({ord(c): ord(c) + 13 for c in "абв"})) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("x"))
+    found = {r.doc_id: r.perplexity for r in perplexity.judge_quality(docs).collect()}
+    assert min(found[300 + i] for i in range(4)) > 1.2 * max(found[i] for i in range(200))
 
 
 def test_perplexity_band_rejects_marked_up_texts_only(spark):
