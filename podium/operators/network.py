@@ -3,7 +3,8 @@
 Both measures are found in rounds.  A round is one join and one aggregate over the
 edges; its result, one row per user, is written under the checkpoint directory and
 read back, so plans stay short and a lost executor costs no more than the current
-round.  Only a sum and a maximum reach the driver.
+round.  Only a sum and a maximum reach the driver: the joins of a round are merge joins,
+since a broadcast would gather all users there, round after round.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ def answers_between_users(posts: DataFrame) -> DataFrame:
         F.count("*").alias("answers"))
 
 
+def _with_values(edges: DataFrame, users: DataFrame, user: str, *values: str) -> DataFrame:
+    """``edges`` with the values of the user whom their column ``user`` names."""
+    return edges.join(users.select(F.col("user_id").alias(user), *values).hint("merge"), user)
+
+
 def user_authority(between: DataFrame, precision: float = 1e-6) -> DataFrame:
     """``user_id, authority``: high for users who answer users of high authority.
 
@@ -59,11 +65,11 @@ def user_authority(between: DataFrame, precision: float = 1e-6) -> DataFrame:
         return users.select("user_id", F.lit(0.0).alias("authority"))
     state, unanswered = users.withColumn("authority", F.lit(1.0 / count)), users.where("not asks").count() / count
     for _ in range(MOST_ROUNDS):
-        passed = edges.join(state.select(F.col("user_id").alias("asker"), "authority"), "asker").groupBy(
+        passed = _with_values(edges, state, "asker", "authority").groupBy(
             F.col("answerer").alias("user_id")).agg(F.sum(F.col("authority") * F.col("share")).alias("passed"))
         everyone = (1 - DAMPING + DAMPING * unanswered) / count
         authority = F.coalesce("passed", F.lit(0.0)) * DAMPING + everyone
-        state = save(state.join(passed, "user_id", "left").select(
+        state = save(state.join(passed.hint("merge"), "user_id", "left").select(
             "user_id", "asks", authority.alias("authority"), F.abs(authority - F.col("authority")).alias("change")))
         unanswered, change = state.agg(
             F.sum(F.when(F.col("asks"), 0.0).otherwise(F.col("authority"))), F.max("change")).first()
@@ -92,7 +98,7 @@ def network_cores(between: DataFrame) -> DataFrame:
     total = state.agg(F.sum("core")).first()[0]
     downwards = Window.partitionBy("user_id").orderBy(F.desc("core"))
     while total is not None:
-        levels = links.join(state.select(F.col("user_id").alias("other"), "core"), "other").groupBy("user_id", "core").agg(
+        levels = _with_values(links, state, "other", "core").groupBy("user_id", "core").agg(
             F.count("*").alias("others"))
         reached = levels.select("user_id", F.least("core", F.sum("others").over(downwards)).alias("core"))
         state = save(reached.groupBy("user_id").agg(F.max("core").alias("core")))

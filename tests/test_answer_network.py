@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from podium.operators import answerers, network
+from podium.sources import sinks
 
 POST = "post_id long, post_type_id int, parent_id long, owner_user_id long, closed_date timestamp, tags string, score int"
 
@@ -44,6 +45,21 @@ def test_authority_solves_the_equations(spark):
     assert sum(found.values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("measure", [network.user_authority, network.network_cores])
+def test_rounds_never_broadcast_the_users(spark, monkeypatch, measure):
+    plans = []
+
+    def write_table(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return sinks.write_table(df, path)
+
+    monkeypatch.setattr(network, "write_table", write_table)
+    between = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 1), (4, 1, 2)], "asker long, answerer long, answers long")
+    measure(between).collect()
+    rounds = plans[2:]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_cores_equal_peeling(spark):
     rng = random.Random(4)
     rows = made_up_posts(rng, 80, 160, 22)
