@@ -50,3 +50,11 @@ def test_empty_index(spark, tmp_path):
     post_search.write_index(spark.createDataFrame([], "post_id long, body string"), index)
     requests = spark.createDataFrame([(1, "word")], "request_id long, text string")
     assert post_search.search(spark, index, requests).collect() == []
+
+
+def test_words_are_counted_within_their_post(spark):
+    posts = spark.createDataFrame([(1, "<p>b a B</p> c b"), (2, ""), (3, None), (4, "<br>"), (5, "a")], "post_id long, body string")
+    counts = post_search._word_counts(posts)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 5, "a", 1), (1, 5, "b", 3), (1, 5, "c", 1), (5, 1, "a", 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
